@@ -133,7 +133,7 @@ def _count_is_bad(c: str):
     digits = F.regexp_replace(F.regexp_replace(F.col(c), r"\.0$", ""), r"^0+(?=[0-9])", "")
     limit = COUNT_LIMITS[c]
     too_long = F.length(digits) > len(str(limit))
-    too_big = F.try_cast(digits, "decimal(20,0)") > F.lit(limit).cast("decimal(20,0)")
+    too_big = digits.try_cast("decimal(20,0)") > F.lit(limit).cast("decimal(20,0)")
     return ~F.col(c).rlike(COUNT_PATTERN) | too_long | F.coalesce(too_big, F.lit(False))
 
 
