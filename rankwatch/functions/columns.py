@@ -92,22 +92,13 @@ def nfc(s: pd.Series) -> pd.Series:
     return _nfc_series(s)
 
 
-# Every character whose Unicode NFC quick-check value is not "Yes" lies in one of
-# these ranges: combining marks, Hangul jamo, and the canonical singletons and
-# compatibility ideographs (Greek, Indic, Tibetan, Hebrew presentation forms,
-# CJK compatibility, musical symbols) that normalise to other characters. A
-# string without any of them is already in NFC, so only the others need Python.
-NFC_SUSPECT = (
-    r"[\p{M}\x{0340}-\x{0344}\x{0374}\x{037E}\x{0387}\x{0958}-\x{095F}\x{09DC}-\x{09DF}"
-    r"\x{0A33}-\x{0A5E}\x{0B5C}-\x{0B5D}\x{0F43}-\x{0FB9}\x{1100}-\x{11FF}\x{1F71}-\x{1FFD}"
-    r"\x{2000}-\x{2001}\x{2126}\x{212A}-\x{212B}\x{2329}-\x{232A}\x{2ADC}\x{F900}-\x{FAFF}"
-    r"\x{FB1D}-\x{FB4E}\x{1D15E}-\x{1D1C0}\x{2F800}-\x{2FA1D}]"
-)
-
-
-def may_change_under_nfc(c) -> Column:
-    """False only for text that NFC normalisation certainly leaves unchanged."""
-    return _col(c).rlike(NFC_SUSPECT)
+@F.pandas_udf(T.BooleanType())
+def is_nfc(s: pd.Series) -> pd.Series:
+    """True when text is already in Unicode NFC (null counts as normalised).
+
+    Uses the C-level quick check, which is far cheaper than normalising.
+    """
+    return s.map(lambda v: True if v is None else unicodedata.is_normalized("NFC", v))
 
 
 def blank_trim(c) -> Column:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwatch.functions.columns import has_padding, may_change_under_nfc, nfc, rank_band, utc_date
+from rankwatch.functions.columns import has_padding, is_nfc, rank_band, utc_date
 from rankwatch.operators.extract import DAILY_PAGE_CAP, explode_hits, used_pages
 from rankwatch.schemas import SNAPSHOT, TEXT_COLS
-from rankwatch.session import ensure_worker_imports
+from rankwatch.session import ensure_worker_imports, spread
 from rankwatch.sources.tables import Tables
 
 K = list(SNAPSHOT)
@@ -42,26 +42,19 @@ def non_video_results_by_position(raw_hits: DataFrame, page_size: int = 50) -> D
 
 def archive_text_profile(raw_hits: DataFrame, columns=TEXT_COLS) -> DataFrame:
     """Missing, empty, NA, padded, multi-line and non-NFC values per date and text column."""
-    long = raw_hits.select("date_extract", *columns).unpivot(
+    long = spread(raw_hits.select("date_extract", *columns)).unpivot(
         ["date_extract"], list(columns), "column_name", "value"
     )
-    # Only values that may change under NFC go through the Python normaliser.
-    suspects = long.where(may_change_under_nfc("value")).groupBy("date_extract", "column_name").agg(
-        F.count_if(nfc("value") != F.col("value")).alias("_not_nfc")
-    )
-    counts = long.groupBy("date_extract", "column_name").agg(
+    return long.groupBy("date_extract", "column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count_if(F.col("value") == "").alias("empties"),
         F.count_if(F.col("value") == "NA").alias("na_text"),
         F.count_if(has_padding("value")).alias("padded"),
         F.count_if(F.col("value").rlike("[\n\r]")).alias("multiline"),
+        F.count_if(~is_nfc("value")).alias("not_nfc"),
         F.max(F.char_length("value")).cast("int").alias("max_chars"),
     )
-    return counts.join(suspects, ["date_extract", "column_name"], "left").select(
-        "date_extract", "column_name", "rows", "nulls", "empties", "na_text", "padded", "multiline",
-        F.coalesce("_not_nfc", F.lit(0)).alias("not_nfc"), "max_chars",
-    )
 
 
 def landing_lateness(pages: DataFrame) -> DataFrame:

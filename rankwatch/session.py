@@ -100,3 +100,16 @@ def ensure_worker_imports(spark: SparkSession) -> None:
         archive = shutil.make_archive(f"{target}/rankwatch", "zip", parent, "rankwatch")
         sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread(df):
+    """Spread rows over all task slots before CPU-heavy per-row work.
+
+    A table stored as a few large files scans in a few tasks; text profiling on
+    such a scan would run on a few cores only. When the scan already has enough
+    partitions (the normal case for a large table) this is a no-op.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
