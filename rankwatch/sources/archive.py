@@ -95,25 +95,48 @@ TEN_COLUMN_DDL = (
 )
 
 
-def read_ten_column_files(spark: SparkSession, path: str, query: str, region: str) -> DataFrame:
+def write_ten_column_files(raw_hits: DataFrame, path: str) -> None:
+    """Write raw hits in the original ten-column layout: one headed file per
+    snapshot, rows in search order, without position. The search and the day
+    name the folders (``query=.../region=.../day=...``)."""
+    ten = [c.split()[0] for c in TEN_COLUMN_DDL.split(", ")]
+    (
+        raw_hits.repartition(*SNAPSHOT)
+        .sortWithinPartitions(*SNAPSHOT, "pos")
+        .select(*ten, "query", "region", F.col("date_extract").alias("day"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(header="true", quote='"', escape='"', lineSep="\n",
+                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .partitionBy("query", "region", "day")
+        .csv(path)
+    )
+
+
+def read_ten_column_files(spark: SparkSession, path: str, query: str | None = None,
+                          region: str | None = None) -> DataFrame:
     """Read archives in the original ten-column layout, which carries no position.
 
     Each file is read whole (``multiLine`` never splits a file), ids taken straight
     on the scan increase with the row order inside a file, and numbering rows per
     file by that id restores the search order. Empty text and null cannot be told
-    apart in that layout; both read as null. The caller names the search.
+    apart in that layout; both read as null. The search comes from the caller or,
+    for files written by ``write_ten_column_files``, from the folder names.
     """
     from pyspark.sql import Window
 
+    named = query is None
+    schema = TEN_COLUMN_DDL + (", query STRING, region STRING, day DATE" if named else "")
     df = (
-        spark.read.schema(TEN_COLUMN_DDL)
+        spark.read.schema(schema)
         .options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST")
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     pos = F.row_number().over(Window.partitionBy("_file").orderBy("_seq"))
+    search = [F.col("query"), F.col("region")] if named else [F.lit(query).alias("query"), F.lit(region).alias("region")]
     return df.select(
-        F.lit(query).alias("query"), F.lit(region).alias("region"), "date_extract",
+        *search, "date_extract",
         pos.alias("pos"), *[c for c in RAW_COLS if c not in ("query", "region", "date_extract", "pos")],
     )
