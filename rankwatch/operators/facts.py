@@ -21,24 +21,33 @@ from rankwatch.schemas import SNAPSHOT
 _FP = ("_row_fp1", "_row_fp2")
 
 
-def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``df`` over all its columns, projected onto ``keep``."""
+def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None,
+                  cluster_by: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows of ``df`` over all its columns, projected onto ``keep``.
+
+    With ``cluster_by`` the rows are hash-partitioned on those columns first; a
+    report that then groups or windows by keys containing them reuses that one
+    exchange for every later step instead of shuffling again. Use it only with
+    keys whose groups stay bounded (a snapshot), never with a skewed key.
+    """
     keep = list(keep or df.columns)
     rest = [c for c in df.columns if c not in keep]
     if not rest:
-        return df.select(*keep).distinct()
-    # Null flags make a null distinguishable from a value that moved columns.
-    parts = [F.col(c) for c in rest] + [F.isnull(c) for c in rest]
-    return (
-        df.select(*keep, F.xxhash64(*parts).alias(_FP[0]), F.hash(*parts).alias(_FP[1]))
-        .distinct()
-        .drop(*_FP)
-    )
+        rows = df.select(*keep)
+    else:
+        # Null flags make a null distinguishable from a value that moved columns.
+        parts = [F.col(c) for c in rest] + [F.isnull(c) for c in rest]
+        rows = df.select(*keep, F.xxhash64(*parts).alias(_FP[0]), F.hash(*parts).alias(_FP[1]))
+    if cluster_by:
+        rows = rows.repartition(*cluster_by)
+    return rows.distinct().drop(*[c for c in _FP if c in rows.columns])
 
 
-def fact_rows(videos: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Distinct fact rows, with the columns a report needs."""
-    return distinct_rows(videos, keep)
+def fact_rows(videos: DataFrame, keep: Sequence[str] | None = None,
+              cluster_by: Sequence[str] | None = SNAPSHOT) -> DataFrame:
+    """Distinct fact rows with the columns a report needs, clustered by snapshot
+    unless ``cluster_by`` says otherwise (``None`` keeps map-side combining)."""
+    return distinct_rows(videos, keep, cluster_by)
 
 
 def snapshot_videos(videos: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +58,7 @@ def snapshot_videos(videos: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """
     extra = list(extra)
     keys = [*SNAPSHOT, "video_id"]
-    rows = fact_rows(videos, [*keys, "rank", *extra])
+    rows = fact_rows(videos, [*keys, "rank", *extra], cluster_by=SNAPSHOT)
     if not extra:
         return rows.groupBy(*keys).agg(F.min("rank").alias("rank"))
     best = F.min(F.struct("rank", *extra)).alias("_best")

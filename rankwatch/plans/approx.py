@@ -36,7 +36,9 @@ def approx_distinct_videos(videos: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_view_quantiles_by_band(videos: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimated median and 90th percentile of views per day and band of ten ranks."""
-    rows = fact_rows(videos.where(F.col("view_count").isNotNull()), [*K, "rank", "video_id", "view_count"])
+    rows = fact_rows(
+        videos.where(F.col("view_count").isNotNull()), [*K, "rank", "video_id", "view_count"], cluster_by=None
+    )
     q = F.percentile_approx("view_count", [0.5, 0.9], accuracy)
     out = rows.groupBy("date_extract", rank_band("rank").alias("band")).agg(
         F.count(F.lit(1)).alias("rows"), q.alias("_q")

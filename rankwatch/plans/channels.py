@@ -25,7 +25,7 @@ TOP_N = 100
 
 def channel_daily_share(videos: DataFrame, n: int = TOP_N) -> DataFrame:
     """Each channel's share of a day's top-``n`` slots, plain and weighted by 1/rank."""
-    rows = fact_rows(videos.where(F.col("rank") <= n), [*K, "rank", "video_id", "channel_id"])
+    rows = fact_rows(videos.where(F.col("rank") <= n), [*K, "rank", "video_id", "channel_id"], cluster_by=None)
     per_channel = rows.groupBy("channel_id", "date_extract").agg(
         F.count(F.lit(1)).alias("slots"),
         F.sum(1.0 / F.col("rank")).alias("_weight"),

@@ -79,6 +79,7 @@ def rank_attribute_regression(videos: DataFrame) -> DataFrame:
             & F.col("comment_count").isNotNull() & F.col("time_published").isNotNull()
         ),
         [*K, "rank", "video_id", "view_count", "like_count", "comment_count", "time_published"],
+        cluster_by=None,
     )
     design = rows.select(
         *S,
@@ -108,14 +109,9 @@ def attribute_importance_by_day(videos: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("date_extract").orderBy(F.desc("importance"), "attribute")
     daily = daily.withColumn("importance_rank", F.row_number().over(day).cast("int"))
-    leaders = daily.where(F.col("importance_rank") == 1).select(
-        "date_extract", F.col("attribute").alias("leader")
-    )
-    change = F.lag("leader").over(Window.partitionBy(F.lit(0)).orderBy("date_extract"))
-    leaders = leaders.select("date_extract", "leader", F.coalesce(change != F.col("leader"), F.lit(False)).alias("leader_changed"))
-    return daily.join(leaders, "date_extract").select(
+    return daily.select(
         "date_extract", "attribute", "snapshots", "mean_spearman", "importance", "importance_rank",
-        (F.col("attribute") == F.col("leader")).alias("is_leading"), "leader_changed",
+        (F.col("importance_rank") == 1).alias("is_leading"),
     )
 
 

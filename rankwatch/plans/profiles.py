@@ -22,7 +22,7 @@ def coverage_rollup(videos: DataFrame) -> DataFrame:
     One ROLLUP over the distinct fact rows gives all four levels in a single
     aggregation instead of four scans.
     """
-    rows = fact_rows(videos, [*K, "video_id", "channel_id"])
+    rows = fact_rows(videos, [*K, "video_id", "channel_id"], cluster_by=None)
     level = F.grouping_id()
     out = rows.rollup(*K).agg(
         level.alias("_gid"),
@@ -42,7 +42,9 @@ def coverage_rollup(videos: DataFrame) -> DataFrame:
 
 def rank_band_profile(videos: DataFrame, width: int = 10) -> DataFrame:
     """Mean views, likes, comments and age per day and band of ``width`` ranks."""
-    rows = fact_rows(videos, [*K, "rank", "video_id", "view_count", "like_count", "comment_count", "time_published"])
+    rows = fact_rows(
+        videos, [*K, "rank", "video_id", "view_count", "like_count", "comment_count", "time_published"], cluster_by=None
+    )
     rows = rows.withColumns({"band": rank_band("rank", width), "_age": age_days()})
     return rows.groupBy("date_extract", "band").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -66,7 +68,7 @@ def title_term_lift(videos: DataFrame, top: int = 10) -> DataFrame:
     Rows are first counted per distinct title, so terms are extracted once per
     title rather than once per daily appearance.
     """
-    rows = fact_rows(videos.where(F.col("title").isNotNull()), [*K, "rank", "video_id", "title"])
+    rows = fact_rows(videos.where(F.col("title").isNotNull()), [*K, "rank", "video_id", "title"], cluster_by=None)
     per_title = rows.groupBy("title").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("rank") <= top).alias("_top")
     )
