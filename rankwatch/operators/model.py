@@ -37,9 +37,17 @@ def first_titles(staged: DataFrame) -> DataFrame:
 
 
 def new_channels(staged: DataFrame, channels: DataFrame) -> DataFrame:
-    """Channels of staged rows that the dimension lacks; known ones are never retitled."""
-    unknown = staged.join(channels.select("channel_id"), "channel_id", "left_anti")
-    return first_titles(unknown).select(*CHANNEL_COLS)
+    """Channels of staged rows that the dimension lacks; known ones are never retitled.
+
+    Titles are reduced to one row per channel before the anti join, so the join
+    never sees a large channel's rows one by one.
+    """
+    return first_titles(staged).join(channels.select("channel_id"), "channel_id", "left_anti").select(*CHANNEL_COLS)
+
+
+# Fact writes are clustered by snapshot: each date folder receives files from
+# several tasks instead of one task holding a whole day.
+WRITE_CLUSTER = ("date_extract", "query", "region")
 
 
 class Warehouse:
@@ -74,7 +82,7 @@ class Warehouse:
         """Start the warehouse from already-loaded channel and fact tables."""
         channels.select(*CHANNEL_COLS).write.mode("overwrite").parquet(self.channels_path)
         (
-            videos.select(*FACT_COLS).repartition("date_extract")
+            videos.select(*FACT_COLS).repartition(*WRITE_CLUSTER)
             .write.mode("overwrite").partitionBy("date_extract").parquet(self.videos_path)
         )
         return self
@@ -104,7 +112,7 @@ class Warehouse:
         """
         facts = facts.select(*FACT_COLS)
         (
-            facts.repartition("date_extract")
+            facts.repartition(*WRITE_CLUSTER)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_extract")

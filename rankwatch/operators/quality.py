@@ -37,17 +37,33 @@ def channel_key_repeats(channels: DataFrame) -> DataFrame:
     )
 
 
-def orphan_rows(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Fact rows naming a channel that the dimension lacks (null ids excluded)."""
-    return videos.where(F.col("channel_id").isNotNull()).join(
-        channels.select("channel_id"), "channel_id", "left_anti"
+def missing_channel_ids(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Channel ids used by fact rows but absent from the dimension, with row counts.
+
+    Counting per channel first (a partial aggregate) means the anti join sees one
+    row per channel, so a channel holding a large share of all rows never lands
+    whole in one task.
+    """
+    per_channel = videos.where(F.col("channel_id").isNotNull()).groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("rows")
     )
+    return per_channel.join(channels.select("channel_id"), "channel_id", "left_anti")
+
+
+def orphan_rows(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Fact rows naming a channel that the dimension lacks (null ids excluded).
+
+    The few missing ids are found first; the fact rows are then semi-joined to
+    that small set, which adaptive execution broadcasts.
+    """
+    missing = missing_channel_ids(videos, channels).select("channel_id")
+    return videos.join(missing, "channel_id", "left_semi")
 
 
 def missing_channel(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    return orphan_rows(videos, channels).agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit("missing_channel").alias("check_name"), "violations"
-    )
+    return missing_channel_ids(videos, channels).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")
+    ).select(F.lit("missing_channel").alias("check_name"), "violations")
 
 
 def audit_warehouse(videos: DataFrame, channels: DataFrame) -> DataFrame:
@@ -74,7 +90,8 @@ def orphan_fact_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 def unused_channels(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """Dimension rows that no fact row refers to."""
-    return channels.join(videos.select("channel_id"), "channel_id", "left_anti").select(
+    used = videos.select("channel_id").distinct()
+    return channels.join(used, "channel_id", "left_anti").select(
         "channel_id", "channel_title"
     )
 

@@ -56,7 +56,7 @@ def repair_fact_table(warehouse) -> DataFrame:
     spark = warehouse.spark
     staging = f"{warehouse.videos_path}.repaired"
     (
-        q.repair_doubled(warehouse.videos()).repartition("date_extract")
+        q.repair_doubled(warehouse.videos()).repartition("date_extract", "query", "region")
         .write.mode("overwrite").partitionBy("date_extract").parquet(staging)
     )
     jvm = spark.sparkContext._jvm
