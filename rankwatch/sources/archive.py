@@ -78,7 +78,7 @@ def read_archive(spark: SparkSession, path: str, dates=None) -> DataFrame:
     return df.withColumns({c: _unprotect(c) for c in _TEXT_COLS}).select(*RAW_COLS)
 
 
-def archive_name(date_col="date_extract", prefix: str = "youtube_extract"):
+def archive_name(date_col="date_extract", prefix: str = "search_extract"):
     """The archive's file name for a date, ``<prefix>_YYYY-MM-DD.csv``."""
     return F.format_string(f"{prefix}_%s.csv", F.date_format(F.col(date_col), "yyyy-MM-dd"))
 

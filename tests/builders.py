@@ -15,7 +15,7 @@ def raw_hits(spark, rows, query="kids", region="RU"):
 
 def item(video_id, title="t", channel_id="c1", channel_title="C1", published="2024-01-01T00:00:00Z"):
     return {
-        "id": {"kind": "youtube#video", "videoId": video_id, "channelId": None, "playlistId": None},
+        "id": {"kind": "video", "videoId": video_id, "channelId": None, "playlistId": None},
         "snippet": {"publishedAt": published, "channelId": channel_id, "title": title,
                     "channelTitle": channel_title, "liveBroadcastContent": "none"},
     }
@@ -27,7 +27,7 @@ def page(page_id, page_no, items, token="next", date="2024-03-01", query="kids",
         "page_id": page_id, "query": query, "region": region,
         "date_extract": dt.date.fromisoformat(date), "page_no": page_no,
         "landed_at": dt.datetime.fromisoformat(landed),
-        "response": {"kind": "youtube#searchListResponse", "nextPageToken": token, "regionCode": region,
+        "response": {"kind": "searchPage", "nextPageToken": token, "regionCode": region,
                      "pageInfo": {"totalResults": 1000, "resultsPerPage": 50}, "items": items},
     }
 
@@ -50,7 +50,7 @@ def lookup(lookup_id, video_id, part, seq, date="2024-03-01", description=None,
     return {
         "lookup_id": lookup_id, "date_extract": dt.date.fromisoformat(date), "video_id": video_id,
         "part": part, "fetch_seq": seq, "fetched_at": dt.datetime.fromisoformat(fetched),
-        "response": {"kind": "youtube#videoListResponse", "items": items},
+        "response": {"kind": "videoPage", "items": items},
     }
 
 

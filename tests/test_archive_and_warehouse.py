@@ -46,7 +46,7 @@ def test_rewriting_a_date_replaces_only_that_date(spark):
 
 def test_ten_column_files_keep_file_order(spark):
     folder = scratch()
-    for name, ids in (("youtube_extract_2024-01-01.csv", ["z", "a", "m"]), ("youtube_extract_2024-01-02.csv", ["q", "b"])):
+    for name, ids in (("search_extract_2024-01-01.csv", ["z", "a", "m"]), ("search_extract_2024-01-02.csv", ["q", "b"])):
         day = name[-14:-4]
         lines = ["date_extract,video_id,title,description,view_count,like_count,comment_count,time_published,channel_id,channel_title"]
         lines += [f'{day},{v},"t, {v}","multi\nline",1,2,3,2024-01-01T00:00:00Z,c,C' for v in ids]
