@@ -104,6 +104,16 @@ class Warehouse:
     def append_channels(self, new: DataFrame) -> None:
         new.select(*CHANNEL_COLS).write.mode("append").parquet(self.channels_path)
 
+    def insert_new_channels(self, staged: DataFrame) -> DataFrame:
+        """Append the channels of staged rows that the dimension lacks; returns them.
+
+        Fails, writing nothing, if a channel id would then appear twice.
+        """
+        new = new_channels(staged, self.channels()).checkpoint(eager=True)
+        raise_on_violations(channel_key_repeats(self.channels().unionByName(new)))
+        self.append_channels(new)
+        return new
+
     def replace_dates(self, facts: DataFrame, dates: list) -> None:
         """Replace every date in ``dates`` with the rows of ``facts`` for it.
 

@@ -150,7 +150,7 @@ def clean_rank_hits_job(spark, tables_dir: str) -> DataFrame:
 
 def load_new_channels_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return new_channels(clean_rank(t.raw_hits), t.channels)
+    return _warehouse(spark, t, "new-channels").insert_new_channels(clean_rank(t.raw_hits))
 
 
 def replace_fact_days_job(spark, tables_dir: str) -> DataFrame:

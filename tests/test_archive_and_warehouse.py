@@ -120,3 +120,33 @@ def test_bad_values_are_found(spark):
     ])
     got = sorted((r.pos, r.column_name) for r in bad_values(hits).collect())
     assert got == [(1, "comment_count"), (1, "like_count"), (2, "time_published"), (2, "view_count"), (3, "view_count")]
+
+
+def test_inserting_new_channels_twice_adds_nothing(spark):
+    wh = _warehouse(spark)
+    hits = raw_hits(spark, [
+        ("2024-01-01", 1, "a", "t", "d", "1", "1", "1", "2024-01-01T00:00:00Z", "c1", "First"),
+        ("2024-01-02", 1, "b", "t", "d", "1", "1", "1", "2024-01-01T00:00:00Z", "c1", "Later"),
+    ])
+    from rankwatch.operators.clean import clean_rank
+
+    assert [tuple(r) for r in wh.insert_new_channels(clean_rank(hits)).collect()] == [("c1", "First")]
+    assert wh.insert_new_channels(clean_rank(hits)).count() == 0
+    assert [tuple(r) for r in wh.channels().collect()] == [("c1", "First")]
+
+
+def test_title_history_merge_equals_full_history(spark, mid_dir):
+    from rankwatch.plans.channels import channel_title_versions, merge_title_history
+    from rankwatch.session import ensure_worker_imports
+    from rankwatch.sources.tables import Tables
+
+    ensure_worker_imports(spark)
+    raw = Tables(spark, mid_dir).raw_hits
+    dates = sorted(r[0] for r in raw.select("date_extract").distinct().collect())
+    cut = dates[len(dates) // 2]
+    first = channel_title_versions(raw.where(F.col("date_extract") <= cut))
+    merged = merge_title_history(first, raw.where(F.col("date_extract") > cut))
+    full = channel_title_versions(raw)
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in full.collect())
+    again = merge_title_history(merged, raw.where(F.col("date_extract") > cut))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
