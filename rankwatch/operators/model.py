@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.operators.quality import (
-    ConstraintViolation,
     channel_key_repeats,
     missing_channel,
     null_counts,
@@ -154,5 +153,3 @@ class Warehouse:
         self.replace_dates(facts, dates)
         return self.videos().where(F.col("date_extract").isin(dates))
 
-
-__all__ = ["ConstraintViolation", "Warehouse", "first_titles", "new_channels"]
