@@ -77,28 +77,23 @@ _SHIPPED: set[str] = set()
 def ensure_worker_imports(spark: SparkSession) -> None:
     """Make this package importable by Python workers that run pandas UDFs.
 
-    An installed package is already importable everywhere. A source checkout is
-    put on the workers' path in local mode, and shipped as a zip through
-    ``addPyFile`` (the standard ``--py-files`` route) on a cluster.
+    An installed package is already importable everywhere, and on a cluster the
+    package is expected to be installed on the executors or passed with
+    ``--py-files``. A source checkout used in local mode is put on the workers'
+    path.
     """
     import os
-    import shutil
 
     import rankwatch
 
     sc = spark.sparkContext
     package_dir = os.path.dirname(os.path.abspath(rankwatch.__file__))
     parent = os.path.dirname(package_dir)
-    if "site-packages" in package_dir or sc.applicationId in _SHIPPED:
+    if "site-packages" in package_dir or not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
-    if sc.master.startswith("local"):
-        paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
-        if parent not in paths:
-            sc.environment["PYTHONPATH"] = os.pathsep.join([parent, *paths])
-    else:
-        target = run_dir(spark, "pyfiles")
-        archive = shutil.make_archive(f"{target}/rankwatch", "zip", parent, "rankwatch")
-        sc.addPyFile(archive)
+    paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([parent, *paths])
     _SHIPPED.add(sc.applicationId)
 
 
