@@ -30,7 +30,14 @@ def build_session(master: str | None = None, app_name: str = "rankwatch", **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Streaming state (page groups, open snapshots, per-video statistics) can
+        # outgrow executor memory; RocksDB keeps it on local disk per partition.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
     for key, value in {**REQUIRED_CONF, **defaults, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
