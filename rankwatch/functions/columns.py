@@ -24,14 +24,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict_count(c, target: str) -> Column:
+    """Count text to ``target``; text that is not a number or does not fit fails
+    the job whatever the session's ANSI setting, and null stays null."""
+    text = _col(c)
+    value = F.regexp_replace(text, _TRAILING_ZERO, "").try_cast(target)
+    failure = F.raise_error(F.concat(F.lit(f"count does not fit {target}: "), text))
+    return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)
+
+
 def count_as_long(c) -> Column:
-    """Decimal count text to BIGINT; bad text or overflow fails under ANSI casts."""
-    return F.regexp_replace(_col(c), _TRAILING_ZERO, "").cast("bigint")
+    """Decimal count text (optionally ending in ".0") to BIGINT."""
+    return _strict_count(c, "bigint")
 
 
 def count_as_int(c) -> Column:
-    """Decimal count text to INT; a value beyond 32 bits fails the job."""
-    return F.regexp_replace(_col(c), _TRAILING_ZERO, "").cast("int")
+    """Decimal count text (optionally ending in ".0") to INT; beyond 32 bits fails."""
+    return _strict_count(c, "int")
 
 
 def cast_counts(df):

@@ -129,3 +129,14 @@ def test_ranks_do_not_depend_on_partitioning(spark, odd_dir):
     one = {tuple(r) for r in clean_rank(raw.repartition(1)).select(*cols).collect()}
     many = {tuple(r) for r in clean_rank(raw.repartition(13, F.rand(7))).select(*cols).collect()}
     assert one == many
+
+
+def test_overflow_fails_even_without_ansi_mode(spark):
+    hits = raw_hits(spark, [("2024-01-01", 1, "v", "t", "d", "1", "3000000000", "0", "2024-01-01T00:00:00Z", "c1", "C")])
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            clean_rank(hits).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
