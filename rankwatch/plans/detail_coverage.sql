@@ -22,12 +22,12 @@ lk AS (
   FROM video_details GROUP BY ALL
 ),
 cov AS (
-  SELECT h.date_extract, count(*) AS video_hits,
-    count(*) FILTER (WHERE coalesce(snippets, 0) = 0) AS no_snippet,
-    count(*) FILTER (WHERE coalesce(stats, 0) = 0) AS no_statistics,
-    count(*) FILTER (WHERE coalesce(snippet_empty, false) OR coalesce(stats_empty, false)) AS empty_items
+  SELECT h.date_extract,
+    count(*) FILTER (WHERE h.video_id <> '') AS video_hits,
+    count(*) FILTER (WHERE h.video_id <> '' AND coalesce(snippets, 0) = 0) AS no_snippet,
+    count(*) FILTER (WHERE h.video_id <> '' AND coalesce(stats, 0) = 0) AS no_statistics,
+    count(*) FILTER (WHERE h.video_id <> '' AND (coalesce(snippet_empty, false) OR coalesce(stats_empty, false))) AS empty_items
   FROM h LEFT JOIN lk USING (date_extract, video_id)
-  WHERE h.video_id <> ''
   GROUP BY h.date_extract
 ),
 x AS (

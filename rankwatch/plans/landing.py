@@ -100,7 +100,9 @@ def crawl_completeness(pages: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> Dat
 
 def detail_coverage(pages: DataFrame, details: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> DataFrame:
     """Per date: hits without usable lookups, and lookups beyond the first of each video part."""
-    hits = explode_hits(used_pages(pages, max_pages)).where(F.length("video_id") > 0)
+    hits = explode_hits(used_pages(pages, max_pages)).select(
+        "date_extract", "video_id", F.coalesce(F.length("video_id") > 0, F.lit(False)).alias("_video")
+    )
     empty = F.coalesce(F.size("response.items"), F.lit(0)) == 0
     parts = details.select("date_extract", "video_id", "part", "fetch_seq", empty.alias("_empty")).groupBy(
         "date_extract", "video_id"
@@ -110,12 +112,18 @@ def detail_coverage(pages: DataFrame, details: DataFrame, max_pages: int = DAILY
         F.expr("min_by(_empty, fetch_seq) FILTER (WHERE part = 'snippet')").alias("_snippet_empty"),
         F.expr("min_by(_empty, fetch_seq) FILTER (WHERE part = 'statistics')").alias("_stats_empty"),
     )
-    joined = hits.select("date_extract", "video_id").join(parts, ["date_extract", "video_id"], "left")
+    # Hits without a video id never match a lookup; they skip the join.
+    joined = hits.where("_video").join(parts, ["date_extract", "video_id"], "left").unionByName(
+        hits.where(~F.col("_video")), allowMissingColumns=True
+    )
+    video = F.col("_video")
     coverage = joined.groupBy("date_extract").agg(
-        F.count(F.lit(1)).alias("video_hits"),
-        F.count_if(F.coalesce(F.col("_snippets"), F.lit(0)) == 0).alias("no_snippet"),
-        F.count_if(F.coalesce(F.col("_stats"), F.lit(0)) == 0).alias("no_statistics"),
-        F.count_if(F.coalesce(F.col("_snippet_empty"), F.lit(False)) | F.coalesce(F.col("_stats_empty"), F.lit(False))).alias("empty_items"),
+        F.count_if(video).alias("video_hits"),
+        F.count_if(video & (F.coalesce(F.col("_snippets"), F.lit(0)) == 0)).alias("no_snippet"),
+        F.count_if(video & (F.coalesce(F.col("_stats"), F.lit(0)) == 0)).alias("no_statistics"),
+        F.count_if(
+            video & (F.coalesce(F.col("_snippet_empty"), F.lit(False)) | F.coalesce(F.col("_stats_empty"), F.lit(False)))
+        ).alias("empty_items"),
     )
     extra = details.groupBy("date_extract").agg(
         (F.count(F.lit(1)) - F.count_distinct("video_id", "part")).alias("extra_lookups")

@@ -284,6 +284,21 @@ def new_channels_in_top_n(videos: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def search_snapshot_gaps(videos: DataFrame) -> DataFrame:
+    """Runs of calendar days without a snapshot between a search's first and last day.
+
+    A gap tells a crawl outage apart from real churn: comparisons across a gap
+    (day over day, streaks, tenure) span more than one day.
+    """
+    calendar = search_calendar(videos).where(F.datediff("next_date", "date_extract") > 1)
+    return calendar.select(
+        *S,
+        F.date_add("date_extract", 1).alias("gap_start"),
+        F.date_sub("next_date", 1).alias("gap_end"),
+        (F.datediff("next_date", "date_extract") - 1).alias("days"),
+    )
+
+
 # Jobs over a tables folder.
 
 def _videos(spark, tables_dir):
@@ -340,3 +355,7 @@ def view_count_regressions_job(spark, tables_dir: str) -> DataFrame:
 
 def new_channels_in_top_n_job(spark, tables_dir: str) -> DataFrame:
     return new_channels_in_top_n(_videos(spark, tables_dir))
+
+
+def search_snapshot_gaps_job(spark, tables_dir: str) -> DataFrame:
+    return search_snapshot_gaps(_videos(spark, tables_dir))
