@@ -40,9 +40,12 @@ RAW_TABLE_COLS = (
 
 @dataclass
 class LoadResult:
+    """Fact rows now stored for the loaded dates, the dates, and (for loads from
+    landed responses) the hits whose lookups were missing or empty."""
+
     facts: DataFrame
     dates: list
-    missing_lookups: DataFrame
+    missing_lookups: DataFrame | None = None
 
 
 def landed_dates(pages: DataFrame) -> list:
@@ -80,7 +83,7 @@ def replay_archive(warehouse: Warehouse, raw_hits: DataFrame) -> LoadResult:
     dates = landed_dates(raw_hits)
     staged = clean_rank(raw_hits).checkpoint(eager=True)
     facts = warehouse.load_staged(staged, dates)
-    return LoadResult(facts, dates, raw_hits.limit(0).select(*SNAPSHOT, "pos", "video_id"))
+    return LoadResult(facts, dates)
 
 
 def merge_fact_days(videos: DataFrame, raw_hits: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def scan_video_details_job(spark, tables_dir: str) -> DataFrame:
     details = Tables(spark, tables_dir).video_details
     keys = ["date_extract", "video_id", "part"]
     first = details.groupBy(*keys).agg(F.min_by(F.struct("fetch_seq", "lookup_id", "response"), "fetch_seq").alias("_f"))
-    return first.select(*keys, "_f.fetch_seq", "_f.lookup_id", "_f.response")
+    return first.select(*keys, "_f.fetch_seq", "_f.lookup_id", F.col("_f.response.items").alias("items"))
 
 
 def limit_page_chain_job(spark, tables_dir: str) -> DataFrame:

@@ -102,3 +102,43 @@ def test_entry_model_beats_the_majority_class_on_held_out_days(spark, mid_dir):
     majority = max(out.label.mean(), 1 - out.label.mean())
     assert accuracy >= majority
     assert out.probability.between(0, 1).all()
+
+
+def test_attribute_importance_matches_its_definition(spark, mid_dir):
+    from rankwatch.plans.models import attribute_importance_by_day
+
+    got = {(r.date_extract, r.attribute): r for r in attribute_importance_by_day(Tables(spark, mid_dir).videos).collect()}
+    corr = duck(mid_dir).sql(reference_sql("rank_attribute_correlation")).df().dropna(subset=["spearman"])
+    corr["w"] = corr.spearman.abs() * corr.n
+    for (day, attribute), g in corr.groupby(["date_extract", "attribute"]):
+        row = got[(day.date() if hasattr(day, "date") else day, attribute)]
+        assert row.snapshots == len(g)
+        assert abs(row.importance - g.w.sum() / g.n.sum()) < 1e-9
+    for day in {d for d, _ in got}:
+        ranks = sorted(r.importance_rank for (d, _), r in got.items() if d == day)
+        assert ranks == list(range(1, len(ranks) + 1))
+        leaders = [r for (d, _), r in got.items() if d == day and r.is_leading]
+        assert len(leaders) == 1 and leaders[0].importance == max(r.importance for (d, _), r in got.items() if d == day)
+
+
+def test_consensus_scores_match_borda_by_hand(spark, small_dir):
+    out = {(r.query, r.region, r.video_id): r for r in consensus_video_ranking(Tables(spark, small_dir).videos).collect()}
+    df = duck(small_dir).sql(
+        "SELECT query, region, date_extract, video_id, min(rank) AS rank FROM videos GROUP BY ALL").df()
+    df["size"] = df.groupby(["query", "region", "date_extract"]).video_id.transform("count")
+    df["points"] = (df["size"] - df["rank"] + 1) / df["size"]
+    snapshots = df.groupby(["query", "region"]).date_extract.nunique()
+    for (q, r, v), g in df.groupby(["query", "region", "video_id"]):
+        assert abs(out[(q, r, v)].borda_score - g.points.sum() / snapshots[(q, r)]) < 1e-12
+
+
+def test_publish_copies_every_row_and_a_rerun_replaces(spark, small_dir):
+    from rankwatch.plans.loads import publish_to_database
+    from rankwatch.sources.database import embedded_url
+
+    t = Tables(spark, small_dir)
+    url = embedded_url()
+    for _ in range(2):
+        report = {r.table_name: r for r in publish_to_database(spark, t.channels, t.videos, url).collect()}
+        assert report["channels"].rows_written == report["channels"].rows_in_target == t.channels.count()
+        assert report["videos"].rows_written == report["videos"].rows_in_target == t.videos.count()
