@@ -137,19 +137,34 @@ class Warehouse:
 
     # The business load shared by the daily load, the replay and the stream.
 
-    def load_staged(self, staged: DataFrame, dates: list, raw_hits: DataFrame | None = None) -> DataFrame:
+    def append_facts(self, facts: DataFrame) -> None:
+        """Add fact rows without touching what a date already holds."""
+        (
+            facts.select(*FACT_COLS).repartition(*WRITE_CLUSTER)
+            .write.mode("append").partitionBy("date_extract").parquet(self.videos_path)
+        )
+
+    def load_staged(self, staged: DataFrame, dates: list, raw_hits: DataFrame | None = None,
+                    mode: str = "replace") -> DataFrame:
         """Validate, then archive ``raw_hits`` (if given), insert new channels and
-        replace ``dates`` in the fact table with the staged rows.
+        write the staged rows to the fact table.
 
-        ``staged`` must be materialised by the caller (it is read several times).
-        Returns the fact rows now stored for those dates.
+        ``mode="replace"`` (the default) replaces ``dates``, so loading a day twice
+        changes nothing; ``mode="append"`` adds the rows, so a second load of the
+        same day doubles it. ``staged`` must be materialised by the caller (it is
+        read several times). Returns the fact rows now stored for those dates.
         """
+        if mode not in ("replace", "append"):
+            raise ValueError("mode must be 'replace' or 'append'")
         new = new_channels(staged, self.channels()).checkpoint(eager=True)
         facts = staged.select(*FACT_COLS)
         self.validate(facts, new)
         if raw_hits is not None:
             self.archive(raw_hits)
         self.append_channels(new)
-        self.replace_dates(facts, dates)
+        if mode == "append":
+            self.append_facts(facts)
+        else:
+            self.replace_dates(facts, dates)
         return self.videos().where(F.col("date_extract").isin(dates))
 

@@ -69,20 +69,21 @@ def missing_lookups(pages: DataFrame, details: DataFrame, max_pages: int = DAILY
 
 
 def daily_load(warehouse: Warehouse, pages: DataFrame, details: DataFrame,
-               max_pages: int = DAILY_PAGE_CAP) -> LoadResult:
-    """Load every landed snapshot date: archive raw hits, insert channels, replace fact dates."""
+               max_pages: int = DAILY_PAGE_CAP, mode: str = "replace") -> LoadResult:
+    """Load every landed snapshot date: archive raw hits, insert channels, replace
+    (or, with ``mode="append"``, add to) the fact dates."""
     dates = landed_dates(pages)
     raw = extract_hits(pages, details, max_pages).checkpoint(eager=True)
     staged = clean_rank(raw).checkpoint(eager=True)
-    facts = warehouse.load_staged(staged, dates, raw_hits=raw)
+    facts = warehouse.load_staged(staged, dates, raw_hits=raw, mode=mode)
     return LoadResult(facts, dates, missing_lookups(pages, details, max_pages))
 
 
-def replay_archive(warehouse: Warehouse, raw_hits: DataFrame) -> LoadResult:
+def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "replace") -> LoadResult:
     """Reload archived raw hits through the same cleaning, ranking and business load."""
     dates = landed_dates(raw_hits)
     staged = clean_rank(raw_hits).checkpoint(eager=True)
-    facts = warehouse.load_staged(staged, dates)
+    facts = warehouse.load_staged(staged, dates, mode=mode)
     return LoadResult(facts, dates)
 
 

@@ -73,6 +73,8 @@ def test_replay_twice_changes_nothing_and_append_is_explicit(spark):
     replay_archive(wh, hits)
     assert sorted(tuple(r) for r in wh.videos().collect()) == first
     assert sorted(tuple(r) for r in wh.channels().collect()) == [("c1", "C1"), ("c2", "C2")]
+    replay_archive(wh, hits, mode="append")
+    assert sorted(tuple(r) for r in wh.videos().collect()) == sorted(first + first)
 
 
 def test_reloaded_day_without_rows_is_emptied(spark):
