@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 from rankwatch.schemas import SNAPSHOT
 
 _FP = ("_row_fp1", "_row_fp2")
+FINGERPRINT_COLS = _FP
+
+
+def row_fingerprint(cols: Sequence[str]) -> list:
+    """Two independent hashes (96 bits) of the given columns, nulls included."""
+    # Null flags make a null distinguishable from a value that moved columns.
+    parts = [F.col(c) for c in cols] + [F.isnull(c) for c in cols]
+    return [F.xxhash64(*parts).alias(_FP[0]), F.hash(*parts).alias(_FP[1])]
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None,
@@ -30,14 +38,18 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None,
     exchange for every later step instead of shuffling again. Use it only with
     keys whose groups stay bounded (a snapshot), never with a skewed key.
     """
-    keep = list(keep or df.columns)
-    rest = [c for c in df.columns if c not in keep]
+    stored = all(c in df.columns for c in _FP)
+    data_cols = [c for c in df.columns if c not in _FP]
+    keep = list(keep or data_cols)
+    rest = [c for c in data_cols if c not in keep]
     if not rest:
         rows = df.select(*keep)
+    elif stored:
+        # A fingerprint of the whole row written with the table: the other
+        # columns (long text included) are not even read.
+        rows = df.select(*keep, *_FP)
     else:
-        # Null flags make a null distinguishable from a value that moved columns.
-        parts = [F.col(c) for c in rest] + [F.isnull(c) for c in rest]
-        rows = df.select(*keep, F.xxhash64(*parts).alias(_FP[0]), F.hash(*parts).alias(_FP[1]))
+        rows = df.select(*keep, *row_fingerprint(rest))
     if cluster_by:
         rows = rows.repartition(*cluster_by)
     return rows.distinct().drop(*[c for c in _FP if c in rows.columns])

@@ -23,6 +23,7 @@ from rankwatch.operators.quality import (
     null_counts,
     raise_on_violations,
 )
+from rankwatch.operators.facts import FINGERPRINT_COLS, row_fingerprint
 from rankwatch.schemas import CHANNEL_COLS, CHANNELS_DDL, FACT_COLS, VIDEOS_DDL
 from rankwatch.sources import archive
 
@@ -47,6 +48,13 @@ def new_channels(staged: DataFrame, channels: DataFrame) -> DataFrame:
 # Fact writes are clustered by snapshot: each date folder receives files from
 # several tasks instead of one task holding a whole day.
 WRITE_CLUSTER = ("date_extract", "query", "region")
+# Stored beside the fact columns: a fingerprint of the whole row, so reports that
+# need exact whole-row de-duplication never read the long text columns.
+STORED_DDL = f"{VIDEOS_DDL}, {FINGERPRINT_COLS[0]} BIGINT, {FINGERPRINT_COLS[1]} INT"
+
+
+def with_fingerprint(facts: DataFrame) -> DataFrame:
+    return facts.select(*FACT_COLS, *row_fingerprint(FACT_COLS))
 
 
 class Warehouse:
@@ -67,12 +75,16 @@ class Warehouse:
     def videos(self) -> DataFrame:
         return self.spark.read.schema(VIDEOS_DDL).parquet(self.videos_path).select(*FACT_COLS)
 
+    def fact_view(self) -> DataFrame:
+        """Fact rows with their stored whole-row fingerprint, for reports."""
+        return self.spark.read.schema(STORED_DDL).parquet(self.videos_path).select(*FACT_COLS, *FINGERPRINT_COLS)
+
     # Creation.
 
     def reset(self) -> Warehouse:
         """Create empty channel and fact tables, replacing what the folder held."""
         empty_channels = self.spark.createDataFrame([], CHANNELS_DDL)
-        empty_videos = self.spark.createDataFrame([], VIDEOS_DDL)
+        empty_videos = self.spark.createDataFrame([], STORED_DDL)
         empty_channels.write.mode("overwrite").parquet(self.channels_path)
         empty_videos.write.mode("overwrite").partitionBy("date_extract").parquet(self.videos_path)
         return self
@@ -81,7 +93,7 @@ class Warehouse:
         """Start the warehouse from already-loaded channel and fact tables."""
         channels.select(*CHANNEL_COLS).write.mode("overwrite").parquet(self.channels_path)
         (
-            videos.select(*FACT_COLS).repartition(*WRITE_CLUSTER)
+            with_fingerprint(videos).repartition(*WRITE_CLUSTER)
             .write.mode("overwrite").partitionBy("date_extract").parquet(self.videos_path)
         )
         return self
@@ -121,14 +133,14 @@ class Warehouse:
         """
         facts = facts.select(*FACT_COLS)
         (
-            facts.repartition(*WRITE_CLUSTER)
+            with_fingerprint(facts).repartition(*WRITE_CLUSTER)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_extract")
             .parquet(self.videos_path)
         )
         kept = {r[0] for r in facts.select("date_extract").distinct().collect()}
-        empty = self.spark.createDataFrame([], VIDEOS_DDL).drop("date_extract")
+        empty = self.spark.createDataFrame([], STORED_DDL).drop("date_extract")
         for day in sorted(set(dates) - kept):
             empty.write.mode("overwrite").parquet(f"{self.videos_path}/date_extract={day.isoformat()}")
 
@@ -140,7 +152,7 @@ class Warehouse:
     def append_facts(self, facts: DataFrame) -> None:
         """Add fact rows without touching what a date already holds."""
         (
-            facts.select(*FACT_COLS).repartition(*WRITE_CLUSTER)
+            with_fingerprint(facts).repartition(*WRITE_CLUSTER)
             .write.mode("append").partitionBy("date_extract").parquet(self.videos_path)
         )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rankwatch.operators import quality as q
+from rankwatch.operators.model import Warehouse, with_fingerprint
 from rankwatch.session import run_dir
 from rankwatch.sources.tables import Tables
 
@@ -40,8 +41,6 @@ def doubled_fact_snapshots_job(spark, tables_dir: str) -> DataFrame:
 
 def repair_doubled_loads_job(spark, tables_dir: str) -> DataFrame:
     """Write the repaired fact table beside a fresh warehouse and read it back."""
-    from rankwatch.operators.model import Warehouse
-
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, run_dir(spark, "repair")).seed(t.channels, t.videos)
     return repair_fact_table(wh)
@@ -56,7 +55,7 @@ def repair_fact_table(warehouse) -> DataFrame:
     spark = warehouse.spark
     staging = f"{warehouse.videos_path}.repaired"
     (
-        q.repair_doubled(warehouse.videos()).repartition("date_extract", "query", "region")
+        with_fingerprint(q.repair_doubled(warehouse.videos())).repartition("date_extract", "query", "region")
         .write.mode("overwrite").partitionBy("date_extract").parquet(staging)
     )
     jvm = spark.sparkContext._jvm

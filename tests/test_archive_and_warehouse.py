@@ -2,6 +2,7 @@
 Text values are invented to exercise quoting and white space."""
 
 import datetime as dt
+import re
 import os
 import tempfile
 
@@ -152,3 +153,16 @@ def test_title_history_merge_equals_full_history(spark, mid_dir):
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in full.collect())
     again = merge_title_history(merged, raw.where(F.col("date_extract") > cut))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_reports_on_stored_fingerprints_match_and_skip_text(spark, odd_dir):
+    from rankwatch.plans.snapshots import top_channel_popularity
+    from rankwatch.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    wh = Warehouse(spark, scratch() + "/wh").seed(t.channels, t.videos)
+    stored = top_channel_popularity(wh.fact_view(), wh.channels())
+    direct = top_channel_popularity(t.videos, t.channels)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in direct.collect())
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "description" not in "".join(re.findall(r"ReadSchema: struct<(.*?)>", plan))
