@@ -18,8 +18,14 @@ def pearson(x, y) -> Column:
 
 def average_rank(value, partition) -> Column:
     """1-based position of ``value`` in ascending order within ``partition``,
-    tied values sharing the mean of their positions."""
+    tied values sharing the mean of their positions.
+
+    ``rank()`` gives a tie's first position and a count over a RANGE frame up to
+    the current value gives its last; both use the same ordering, so one sort
+    serves them.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    first = F.rank().over(Window.partitionBy(*partition).orderBy(value))
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*partition, value))
-    return first.cast("double") + (ties - 1) / 2.0
+    order = Window.partitionBy(*partition).orderBy(value)
+    first = F.rank().over(order)
+    last = F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (first + last).cast("double") / 2.0
