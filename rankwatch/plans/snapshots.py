@@ -134,18 +134,28 @@ def attribute_rows(videos: DataFrame) -> DataFrame:
 
 
 def rank_attribute_correlation(videos: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of rank with each attribute, per snapshot."""
+    """Pearson and Spearman correlation of rank with each attribute, per snapshot.
+
+    Every snapshot gets a row for every attribute; an attribute that is null on
+    all of a snapshot's rows has n = 0 and null correlations.
+    """
     group = [*K, "attribute"]
     rows = attribute_rows(videos)
     rows = rows.withColumns({
         "_rank_pos": average_rank("rank", group),
         "_value_pos": average_rank("value", group),
     })
-    return rows.groupBy(*group).agg(
+    stats = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         pearson("rank", "value").alias("pearson"),
         pearson("_rank_pos", "_value_pos").alias("spearman"),
     )
+    grid = videos.select(*K).distinct().select(
+        *K, F.explode(F.array(*[F.lit(a) for a in ATTRIBUTES])).alias("attribute")
+    )
+    return grid.join(stats, group, "left").select(
+        *group, F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman"
+    )
 
 
 def most_viewed_per_snapshot(videos: DataFrame, k: int = 10) -> DataFrame:

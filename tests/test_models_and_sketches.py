@@ -49,7 +49,7 @@ def test_constant_attribute_gives_null_correlation(spark):
     out = {(r.query, r.attribute): r for r in rank_attribute_correlation(spark.createDataFrame(rows, VIDEOS_DDL)).collect()}
     assert out[("q", "views")].pearson is None and out[("q", "views")].spearman is None
     assert abs(out[("q", "likes")].pearson - 1.0) < 1e-12
-    assert ("q", "comments") not in out
+    assert out[("q", "comments")].n == 0 and out[("q", "comments")].pearson is None
     assert out[("solo", "views")].n == 1 and out[("solo", "views")].pearson is None
 
 
