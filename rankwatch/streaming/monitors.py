@@ -142,12 +142,15 @@ HOURLY_DDL = (
 )
 
 
-def hourly_landings(pages: DataFrame, late_limit: str = "1 day") -> DataFrame:
-    """Streaming: pages, items, snapshots and late pages per UTC hour of landing."""
+def hourly_landings(pages: DataFrame) -> DataFrame:
+    """Streaming: pages, items, snapshots and late pages per UTC hour of landing.
+
+    State is one small entry per hour (the set of snapshots seen in it), so no
+    watermark is needed and files arriving in any order still count exactly.
+    """
     late = F.datediff(utc_date("landed_at"), F.col("date_extract")) > 1
     agg = (
-        pages.withWatermark("landed_at", late_limit)
-        .groupBy(F.window("landed_at", "1 hour"))
+        pages.groupBy(F.window("landed_at", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("pages"),
             F.sum(F.coalesce(F.size("response.items"), F.lit(0))).cast("bigint").alias("items"),
