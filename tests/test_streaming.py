@@ -81,3 +81,14 @@ def test_lookup_sessions_and_current_stats_over_many_batches(spark, small_dir):
     assert_same(sessions, con, reference_sql("lookup_sessions"))
     stats = monitors.video_stats_current(spark, landing, f"{root}/v", f"{root}/ck2", max_files_per_trigger=1)
     assert_same(stats, con, reference_sql("video_stats_current"))
+
+
+def test_hourly_counts_do_not_depend_on_arrival_order(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="rankwatch-stream-")
+    dates = sorted((r[0] for r in t.search_pages.select("date_extract").distinct().collect()), reverse=True)
+    for day in dates:
+        t.search_pages.where(F.col("date_extract") == day).coalesce(1).write.mode("append").parquet(f"{root}/pages")
+    hourly = monitors.hourly_landing_counts(spark, pages_landing(f"{root}/pages"), f"{root}/out", f"{root}/ck",
+                                            max_files_per_trigger=1)
+    assert_same(hourly, duck(small_dir), reference_sql("hourly_landing_counts"))
