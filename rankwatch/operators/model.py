@@ -81,20 +81,24 @@ class Warehouse:
 
     # Creation.
 
-    def reset(self) -> Warehouse:
-        """Create empty channel and fact tables, replacing what the folder held."""
+    def create(self) -> Warehouse:
+        """Create empty channel and fact tables where the folder has none yet;
+        existing tables are left as they are."""
         empty_channels = self.spark.createDataFrame([], CHANNELS_DDL)
         empty_videos = self.spark.createDataFrame([], STORED_DDL)
-        empty_channels.write.mode("overwrite").parquet(self.channels_path)
-        empty_videos.write.mode("overwrite").partitionBy("date_extract").parquet(self.videos_path)
+        empty_channels.write.mode("ignore").parquet(self.channels_path)
+        empty_videos.write.mode("ignore").partitionBy("date_extract").parquet(self.videos_path)
         return self
 
     def seed(self, channels: DataFrame, videos: DataFrame) -> Warehouse:
-        """Start the warehouse from already-loaded channel and fact tables."""
-        channels.select(*CHANNEL_COLS).write.mode("overwrite").parquet(self.channels_path)
+        """Start a new warehouse from already-loaded channel and fact tables.
+
+        Fails if the folder already holds tables, so nothing is ever replaced.
+        """
+        channels.select(*CHANNEL_COLS).write.mode("errorifexists").parquet(self.channels_path)
         (
             with_fingerprint(videos).repartition(*WRITE_CLUSTER)
-            .write.mode("overwrite").partitionBy("date_extract").parquet(self.videos_path)
+            .write.mode("errorifexists").partitionBy("date_extract").parquet(self.videos_path)
         )
         return self
 

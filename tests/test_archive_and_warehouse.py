@@ -60,7 +60,7 @@ def test_ten_column_files_keep_file_order(spark):
 
 
 def _warehouse(spark):
-    return Warehouse(spark, scratch() + "/wh").reset()
+    return Warehouse(spark, scratch() + "/wh").create()
 
 
 def test_replay_twice_changes_nothing_and_append_is_explicit(spark):
