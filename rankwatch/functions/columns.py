@@ -62,6 +62,12 @@ def age_days(date_col="date_extract", ts_col="time_published") -> Column:
     return F.datediff(_col(date_col), F.to_date(_col(ts_col)))
 
 
+def item_count(c) -> Column:
+    """Number of elements of an array column, 0 for a null array in any session."""
+    c = _col(c)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+
+
 def rank_band(rank_col="rank", width: int = 10) -> Column:
     """1-based band of ``width`` consecutive ranks (1..10 -> 1)."""
     return (F.floor((_col(rank_col) - 1) / width) + 1).cast("int")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwatch.functions.columns import item_count
 from rankwatch.schemas import RAW_COLS, SNAPSHOT
 
 DAILY_PAGE_CAP = 20
@@ -41,18 +42,36 @@ def first_landings(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
+def _slim_items(items):
+    """Only the item fields a load reads, so the page shuffle carries nothing else."""
+    return F.transform(items, lambda it: F.struct(
+        it["id"]["videoId"].alias("videoId"),
+        it["snippet"]["title"].alias("title"),
+        it["snippet"]["publishedAt"].alias("publishedAt"),
+        it["snippet"]["channelId"].alias("channelId"),
+        it["snippet"]["channelTitle"].alias("channelTitle"),
+    ))
+
+
 def used_pages(pages: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> DataFrame:
-    """Pages a load follows, with ``item_offset``: the items on earlier used pages.
+    """Pages a load follows: snapshot key, ``page_no``, ``page_id``, ``last_page``
+    (no next-page token), ``items`` (the fields a load reads), ``n_items`` and
+    ``item_offset`` (the items on earlier used pages).
 
     A page is used when pages 1..page_no all landed, page_no <= max_pages, and no
     earlier page ended the chain with a null next-page token.
     """
+    slim = pages.where(F.col("page_no").between(1, max_pages)).select(
+        *SNAPSHOT, "page_no", "page_id", "landed_at",
+        F.col("response.nextPageToken").isNull().alias("last_page"),
+        _slim_items(F.col("response.items")).alias("items"),
+    )
     # One exchange on the snapshot key serves both the copy removal and the chain walk.
-    pages = first_landings(pages.where(F.col("page_no").between(1, max_pages)).repartition(*SNAPSHOT))
+    pages = first_landings(slim.repartition(*SNAPSHOT))
     w = Window.partitionBy(*SNAPSHOT).orderBy("page_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    n_items = F.coalesce(F.size("response.items"), F.lit(0)).cast("bigint")
-    ended_before = F.coalesce(F.count_if(F.col("response.nextPageToken").isNull()).over(before), F.lit(0))
+    n_items = item_count("items").cast("bigint")
+    ended_before = F.coalesce(F.count_if(F.col("last_page")).over(before), F.lit(0))
     return (
         pages.withColumn("_seq", F.row_number().over(w))
         .withColumn("_ended_before", ended_before)
@@ -65,17 +84,15 @@ def used_pages(pages: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> DataFrame:
 
 def explode_hits(pages: DataFrame) -> DataFrame:
     """One row per item of the used pages, ``pos`` numbering items 1.. per snapshot."""
-    hits = pages.select(
-        *SNAPSHOT, "item_offset", F.posexplode("response.items").alias("_idx", "item")
-    )
+    hits = pages.select(*SNAPSHOT, "item_offset", F.posexplode("items").alias("_idx", "item"))
     return hits.select(
         *SNAPSHOT,
         (F.col("item_offset") + F.col("_idx") + 1).cast("int").alias("pos"),
-        F.col("item.id.videoId").alias("video_id"),
-        F.col("item.snippet.title").alias("title"),
-        F.col("item.snippet.publishedAt").alias("time_published"),
-        F.col("item.snippet.channelId").alias("channel_id"),
-        F.col("item.snippet.channelTitle").alias("channel_title"),
+        F.col("item.videoId").alias("video_id"),
+        F.col("item.title").alias("title"),
+        F.col("item.publishedAt").alias("time_published"),
+        F.col("item.channelId").alias("channel_id"),
+        F.col("item.channelTitle").alias("channel_title"),
     )
 
 

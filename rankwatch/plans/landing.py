@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankwatch.functions.columns import has_padding, is_nfc, rank_band, utc_date
+from rankwatch.functions.columns import has_padding, is_nfc, item_count, rank_band, utc_date
 from rankwatch.operators.extract import DAILY_PAGE_CAP, explode_hits, used_pages
 from rankwatch.schemas import SNAPSHOT, TEXT_COLS
 from rankwatch.session import ensure_worker_imports, spread
@@ -85,7 +85,7 @@ def crawl_completeness(pages: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> Dat
     used = used_pages(pages, max_pages).groupBy(*K).agg(
         F.count(F.lit(1)).cast("int").alias("used_pages"),
         F.sum("n_items").alias("items"),
-        F.max(F.col("response.nextPageToken").isNull()).alias("chain_ended"),
+        F.max("last_page").alias("chain_ended"),
     )
     out = landed.join(used, K, "left")
     return out.select(
@@ -103,7 +103,7 @@ def detail_coverage(pages: DataFrame, details: DataFrame, max_pages: int = DAILY
     hits = explode_hits(used_pages(pages, max_pages)).select(
         "date_extract", "video_id", F.coalesce(F.length("video_id") > 0, F.lit(False)).alias("_video")
     )
-    empty = F.coalesce(F.size("response.items"), F.lit(0)) == 0
+    empty = item_count("response.items") == 0
     parts = details.select("date_extract", "video_id", "part", "fetch_seq", empty.alias("_empty")).groupBy(
         "date_extract", "video_id"
     ).agg(

@@ -34,8 +34,7 @@ def scan_video_details_job(spark, tables_dir: str) -> DataFrame:
 def limit_page_chain_job(spark, tables_dir: str) -> DataFrame:
     """Pages a load follows, with their item counts and offsets."""
     pages = used_pages(Tables(spark, tables_dir).search_pages)
-    return pages.select(*K, "page_no", "page_id", "n_items", "item_offset",
-                        F.col("response.nextPageToken").isNull().alias("last_page"))
+    return pages.select(*K, "page_no", "page_id", "n_items", "item_offset", "last_page")
 
 
 def explode_hits_job(spark, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rankwatch.functions.columns import utc_date
+from rankwatch.functions.columns import item_count, utc_date
 from rankwatch.schemas import SNAPSHOT
 from rankwatch.sources.landing import Landing
 from rankwatch.streaming.sinks import KeyedTable, replace_partitions, run_available
@@ -153,7 +153,7 @@ def hourly_landings(pages: DataFrame) -> DataFrame:
         pages.groupBy(F.window("landed_at", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("pages"),
-            F.sum(F.coalesce(F.size("response.items"), F.lit(0))).cast("bigint").alias("items"),
+            F.sum(item_count("response.items")).cast("bigint").alias("items"),
             F.collect_set(F.struct(*K)).alias("_snapshots"),
             F.count_if(late).alias("late_pages"),
         )
@@ -187,7 +187,7 @@ def lookup_sessions_of(details: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
     starts = F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int")
     rows = details.select(
         "date_extract", "fetched_at", "lookup_id", "video_id",
-        (F.coalesce(F.size("response.items"), F.lit(0)) == 0).alias("_empty"),
+        (item_count("response.items") == 0).alias("_empty"),
     ).withColumn("_session", F.sum(starts).over(w))
     return rows.groupBy("date_extract", "_session").agg(
         F.min("fetched_at").alias("session_start"),
