@@ -92,3 +92,19 @@ def test_hourly_counts_do_not_depend_on_arrival_order(spark, small_dir):
     hourly = monitors.hourly_landing_counts(spark, pages_landing(f"{root}/pages"), f"{root}/out", f"{root}/ck",
                                             max_files_per_trigger=1)
     assert_same(hourly, duck(small_dir), reference_sql("hourly_landing_counts"))
+
+
+def test_page_dedup_and_current_stats_resume_after_a_stop(spark, small_dir):
+    t = Tables(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="rankwatch-stream-")
+    dates = sorted(r[0] for r in t.search_pages.select("date_extract").distinct().collect())
+    first, rest = dates[: len(dates) // 2], dates[len(dates) // 2:]
+    con = duck(small_dir)
+    pages, lookups = pages_landing(f"{root}/pages"), lookups_landing(f"{root}/lookups")
+    for part in (first, rest):
+        t.search_pages.where(F.col("date_extract").isin(part)).write.mode("append").parquet(f"{root}/pages")
+        t.video_details.where(F.col("date_extract").isin(part)).write.mode("append").parquet(f"{root}/lookups")
+        dedup = monitors.stream_page_dedup(spark, pages, f"{root}/dedup", f"{root}/ck1")
+        stats = monitors.video_stats_current(spark, lookups, f"{root}/stats", f"{root}/ck2")
+    assert_same(dedup, con, reference_sql("stream_page_dedup"))
+    assert_same(stats, con, reference_sql("video_stats_current"))
