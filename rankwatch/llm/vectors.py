@@ -105,6 +105,8 @@ class SmallWorld:
         source = np.repeat(ids, self.neighbours)
         target = links[ids, :self.neighbours].ravel()
         source, target = source[target >= 0], target[target >= 0]
+        if not len(target):
+            return
         order = np.argsort(target, kind="stable")
         source, target = source[order], target[order]
         first = np.r_[True, target[1:] != target[:-1]]
