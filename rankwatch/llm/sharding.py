@@ -105,7 +105,8 @@ def shard_documents(documents: DataFrame, shards: int = 8, id_col: str = "doc_id
     place = F.pmod(F.xxhash64("id", "key", F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
     chance = F.col("size") * float(ranges * SAMPLES_PER_RANGE) / float(max(1, total))
     sample = sorted(r["key"] for r in rows.where(place < chance).select("key").collect())
-    splitters = sorted(set(sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]))
+    step = max(1, len(sample) // ranges)
+    splitters = sorted(set(sample[step::step]))
     ranged = rows.withColumn("cell", range_of(F.col("key"), splitters))
 
     # Texts larger than a range with all their copies; there are fewer of them than ranges.
