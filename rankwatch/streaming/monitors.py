@@ -28,24 +28,14 @@ MAX_PAGES = 20
 # Page copies -----------------------------------------------------------------
 
 PAGE_DEDUP_DDL = (
-    "query STRING, region STRING, date_extract DATE, page_no INT, page_id BIGINT, "
-    "first_landed_at TIMESTAMP, copies BIGINT"
+    "query STRING, region STRING, page_no INT, page_id BIGINT, first_landed_at TIMESTAMP, copies BIGINT, date_extract DATE"
 )
 
 
-def first_page_landings(pages: DataFrame, late_limit: str = "30 days") -> DataFrame:
-    """Streaming: the first landing of each page of each snapshot, and its copies.
-
-    The watermark on the snapshot date lets state of snapshots older than
-    ``late_limit`` (behind the newest date seen) be dropped; pages of a snapshot
-    landing within that limit are still placed in their own group.
-    """
-    day = F.col("date_extract").cast("timestamp").alias("_day")
-    agg = (
-        pages.select(*K, "page_no", "page_id", "landed_at", day)
-        .withWatermark("_day", late_limit)
-        .groupBy(*K, "_day", "page_no")
-        .agg(F.min(F.struct("landed_at", "page_id")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+def first_page_landings(pages: DataFrame) -> DataFrame:
+    """The first landing of each page of each snapshot, and how often it was landed."""
+    agg = pages.select(*K, "page_no", "page_id", "landed_at").groupBy(*K, "page_no").agg(
+        F.min(F.struct("landed_at", "page_id")).alias("_first"), F.count(F.lit(1)).alias("copies")
     )
     return agg.select(
         *K, "page_no", F.col("_first.page_id").alias("page_id"),
@@ -55,10 +45,21 @@ def first_page_landings(pages: DataFrame, late_limit: str = "30 days") -> DataFr
 
 def stream_page_dedup(spark: SparkSession, pages: Landing, out_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    table = KeyedTable(spark, out_path, PAGE_DEDUP_DDL, [*K, "page_no"])
-    stream = first_page_landings(pages.stream(spark, max_files_per_trigger))
-    run_available(stream.writeStream.outputMode("update").foreachBatch(lambda df, _: table.upsert(df)), checkpoint)
-    return table.read()
+    """Recompute the first landings of every date that received pages in a micro-batch.
+
+    No state is kept, so a page counts however late it lands.
+    """
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        dates = [r[0] for r in batch.select("date_extract").distinct().collect()]
+        if dates:
+            landed = pages.batch(spark).where(F.col("date_extract").isin(dates))
+            replace_partitions(first_page_landings(landed), out_path, "date_extract")
+
+    stream = pages.stream(spark, max_files_per_trigger).select("date_extract")
+    run_available(stream.writeStream.foreachBatch(refresh), checkpoint)
+    return spark.read.schema(PAGE_DEDUP_DDL).parquet(out_path).select(
+        *K, "page_no", "page_id", "first_landed_at", "copies"
+    )
 
 
 # Snapshot completion -------------------------------------------------------------

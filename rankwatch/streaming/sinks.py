@@ -48,7 +48,8 @@ class KeyedTable:
         self._merge(rows, replace=False)
 
     def _merge(self, updates: DataFrame, replace: bool) -> None:
-        updates = self._bucketed(updates.select(*self.columns))
+        # Stored first: the merge reads the batch several times.
+        updates = self._bucketed(updates.select(*self.columns)).checkpoint(eager=True)
         touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
         if not touched:
             return
