@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankwatch.operators.components import component_edges
 from rankwatch.operators.facts import fact_rows
 from rankwatch.schemas import SNAPSHOT
+from rankwatch.session import shared_dir
 from rankwatch.sources.tables import Tables
 
 K = list(SNAPSHOT)
@@ -53,38 +55,13 @@ def overlapping_pairs(sets: DataFrame, group: list[str], item: str, member: str,
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, rounds_per_check: int = 4,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction). Minimum labels spread one hop per round until nothing changes.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` in either direction.
     """
-    # Self-loops keep a node's own label in play, so each round reads the labels once.
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    done = 0
-    while done < max_rounds:
-        current = labels
-        for _ in range(rounds_per_check):
-            current = both.join(current.withColumnRenamed("node", "src"), "src").groupBy(
-                F.col("dst").alias("node")
-            ).agg(F.min("label").alias("label"))
-        current = current.checkpoint(eager=True)
-        done += rounds_per_check
-        changed = current.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = current
-        if changed.isEmpty():
-            break
-    return labels
+    shared_dir(nodes.sparkSession)
+    return nodes.join(component_edges(edges), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def query_clusters_shared_videos(videos: DataFrame, top: int = 10, min_shared: int = 3) -> DataFrame:
@@ -113,7 +90,7 @@ def outrank_edges(videos: DataFrame) -> DataFrame:
 
 
 def outrank_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   rounds_per_check: int = 4, max_rounds: int = 2000) -> DataFrame:
+                   rounds_per_check: int = 4) -> DataFrame:
     """Stationary scores of the damped random walk over weighted edges (PageRank).
 
     Walkers at a node without out-edges jump to any node uniformly. Because that
@@ -122,6 +99,7 @@ def outrank_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, to
     simply dropped; iterating that (each round reads the scores once) and
     dividing by the total at the end gives the exact stationary scores.
     """
+    shared_dir(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint(eager=True)
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -129,8 +107,8 @@ def outrank_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, to
         "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
     ).checkpoint(eager=True)
     scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    done = 0
-    while done < max_rounds:
+    # Damping shrinks the change in every round, so this ends.
+    while True:
         current = scores
         for _ in range(rounds_per_check):
             inflow = moves.join(current.withColumnRenamed("node", "src"), "src").groupBy(
@@ -141,12 +119,11 @@ def outrank_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, to
                 (F.lit((1 - damping) / n) + damping * F.coalesce("_in", F.lit(0.0))).alias("score"),
             )
         current = current.checkpoint(eager=True)
-        done += rounds_per_check
         change = current.join(scores.withColumnRenamed("score", "_old"), "node").agg(
             F.sum(F.abs(F.col("score") - F.col("_old")))
         ).first()[0]
         scores = current
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
     total = scores.agg(F.sum("score")).scalar()
     return scores.select("node", (F.col("score") / total).alias("score"))
