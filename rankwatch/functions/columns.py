@@ -122,7 +122,7 @@ def blank_trim(c) -> Column:
 
 
 def has_padding(c) -> Column:
-    return _col(c).rlike(r"^\s|\s$")
+    return _col(c).rlike(r"(?U)^\s|\s\z")
 
 
 def zero_fill_counts(df):

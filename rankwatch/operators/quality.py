@@ -141,8 +141,8 @@ def snapshot_preview(raw_hits: DataFrame, n: int = 5) -> DataFrame:
 
 # Counts are decimal digits, optionally ending in ".0"; publish times are ISO-8601
 # with a "Z" or a +HH:MM / -HH:MM offset.
-COUNT_PATTERN = r"^[0-9]+(\.0)?$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+COUNT_PATTERN = r"^[0-9]+(\.0)?\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 COUNT_LIMITS = {"view_count": 9223372036854775807, "like_count": 2147483647, "comment_count": 2147483647}
 
 
