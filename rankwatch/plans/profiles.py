@@ -76,7 +76,7 @@ def title_term_lift(videos: DataFrame, top: int = 10) -> DataFrame:
     all_rows, top_rows = totals.select("all").scalar(), totals.select("top").scalar()
     terms = per_title.select(F.explode(title_terms("title")).alias("term"), "_rows", "_top")
     per_term = terms.groupBy("term").agg(F.sum("_rows").alias("rows"), F.sum("_top").alias("top_rows"))
-    lift = F.try_divide(F.col("top_rows") / top_rows, F.col("rows") / all_rows)
+    lift = F.try_divide(F.try_divide("top_rows", F.lit(top_rows)), F.try_divide("rows", F.lit(all_rows)))
     return per_term.select("term", "rows", "top_rows", lift.alias("lift"))
 
 
