@@ -25,7 +25,7 @@ from rankwatch.sources.tables import Tables
 S = list(SEARCH)
 K = list(SNAPSHOT)
 REGRESSORS = ("views", "likes", "comments", "age")
-_X = ("one", *REGRESSORS)
+_X = tuple(REGRESSORS)
 
 REGRESSION_SCHEMA = (
     "query STRING, region STRING, n BIGINT, b0 DOUBLE, b_views DOUBLE, b_likes DOUBLE, "
@@ -34,41 +34,32 @@ REGRESSION_SCHEMA = (
 
 
 def _moments(rows: DataFrame, group: list[str]) -> DataFrame:
-    """n, X'X (upper triangle), X'y and y'y per group, with X = (1, regressors), y = rank."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy")]
+    """Means and covariances of the attributes and the rank, one row per group."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg("y").alias("m_y"), F.var_pop("y").alias("v_y")]
     for i, a in enumerate(_X):
-        aggs.append(F.sum(F.col(a) * F.col("y")).alias(f"xy_{a}"))
-        for b in _X[i:]:
-            aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"xx_{a}_{b}"))
+        aggs += [F.avg(a).alias(f"m_{a}"), F.covar_pop(a, "y").alias(f"y_{a}")]
+        aggs += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for b in _X[i:]]
     return rows.groupBy(*group).agg(*aggs)
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, row in pdf.iterrows():
-        n = int(row["n"])
-        p = len(_X)
-        xtx = np.zeros((p, p))
-        for i, a in enumerate(_X):
-            for j in range(i, p):
-                xtx[i, j] = xtx[j, i] = row[f"xx_{a}_{_X[j]}"]
-        xty = np.array([row[f"xy_{a}"] for a in _X])
-        fit = [None] * 6
-        if n >= 6:
-            scale = np.sqrt(np.diag(xtx))
-            full_rank = bool(np.all(scale > 0))
-            if full_rank:
-                gram = xtx / np.outer(scale, scale)
-                eig = np.linalg.eigvalsh(gram)
-                full_rank = eig.min() > 1e-12 * eig.max()
-            if full_rank:
-                beta = np.linalg.solve(xtx, xty)
-                rss = row["yy"] - beta @ xty
-                tss = row["yy"] - xty[0] ** 2 / n
-                r2 = 1 - rss / tss if tss > 0 else None
-                fit = [*beta.tolist(), r2]
-        out.append([row["query"], row["region"], n, *fit])
-    return pd.DataFrame(out, columns=["query", "region", "n", "b0", "b_views", "b_likes", "b_comments", "b_age", "r2"])
+def _solve(batches):
+    """Least squares from centred moments, so nearly constant attributes keep their precision."""
+    for pdf in batches:
+        out = []
+        for row in pdf.to_dict("records"):
+            cov = np.array([[row[f"c_{min(i, j, key=_X.index)}_{max(i, j, key=_X.index)}"] for j in _X] for i in _X])
+            with_y, mean = np.array([row[f"y_{a}"] for a in _X]), np.array([row[f"m_{a}"] for a in _X])
+            scale = np.sqrt(np.maximum(np.diag(cov), 0))
+            fit = [None] * 6
+            # A constant attribute still varies by rounding; what counts is its size next to the mean.
+            if row["n"] >= 6 and np.all(scale > 1e-13 * np.maximum(1, np.abs(mean))):
+                values, vectors = np.linalg.eigh(cov / np.outer(scale, scale))
+                if values.min() > 1e-12 * values.max():
+                    beta = vectors @ ((vectors.T @ (with_y / scale)) / values) / scale
+                    r2 = beta @ with_y / row["v_y"] if row["v_y"] > 0 else None
+                    fit = [row["m_y"] - beta @ mean, *beta.tolist(), r2]
+            out.append([row["query"], row["region"], row["n"], *fit])
+        yield pd.DataFrame(out, columns=["query", "region", "n", "b0", "b_views", "b_likes", "b_comments", "b_age", "r2"])
 
 
 def rank_attribute_regression(videos: DataFrame) -> DataFrame:
@@ -84,13 +75,12 @@ def rank_attribute_regression(videos: DataFrame) -> DataFrame:
     design = rows.select(
         *S,
         F.col("rank").cast("double").alias("y"),
-        F.lit(1.0).alias("one"),
         F.log1p("view_count").alias("views"),
         F.log1p("like_count").alias("likes"),
         F.log1p("comment_count").alias("comments"),
         age_days().cast("double").alias("age"),
     )
-    return _moments(design, S).groupBy(*S).applyInPandas(_solve, REGRESSION_SCHEMA)
+    return _moments(design, S).mapInPandas(_solve, REGRESSION_SCHEMA)
 
 
 def attribute_importance_by_day(videos: DataFrame) -> DataFrame:
