@@ -148,8 +148,12 @@ class Warehouse:
         for day in sorted(set(dates) - kept):
             empty.write.mode("overwrite").parquet(f"{self.videos_path}/date_extract={day.isoformat()}")
 
-    def archive(self, raw_hits: DataFrame) -> None:
+    def archive(self, raw_hits: DataFrame, dates: list = ()) -> None:
+        """Replace the archive of every date in ``raw_hits``, and empty that of other ``dates``."""
         archive.write_archive(raw_hits, self.archive_path)
+        if dates:
+            kept = {r[0] for r in raw_hits.select("date_extract").distinct().collect()}
+            archive.empty_dates(self.spark, self.archive_path, sorted(set(dates) - kept))
 
     # The business load shared by the daily load, the replay and the stream.
 
@@ -176,7 +180,7 @@ class Warehouse:
         facts = staged.select(*FACT_COLS)
         self.validate(facts, new)
         if raw_hits is not None:
-            self.archive(raw_hits)
+            self.archive(raw_hits, dates if mode == "replace" else ())
         self.append_channels(new)
         if mode == "append":
             self.append_facts(facts)

@@ -61,7 +61,7 @@ def write_archive(raw_hits: DataFrame, path: str) -> None:
     rows = raw_hits.select(*RAW_COLS).withColumns({c: _protect(c) for c in _TEXT_COLS})
     (
         rows.repartition(*SNAPSHOT)
-        .sortWithinPartitions(*SNAPSHOT, "pos")
+        .sortWithinPartitions("date_extract", "query", "region", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_WRITE_OPTIONS)
@@ -70,6 +70,13 @@ def write_archive(raw_hits: DataFrame, path: str) -> None:
     )
 
 
+def empty_dates(spark: SparkSession, path: str, dates: list) -> None:
+    """Leave no rows in the archive of these dates."""
+    empty = spark.createDataFrame([], RAW_DDL).drop("date_extract")
+    for day in dates:
+        empty.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(f"{path}/date_extract={day.isoformat()}")
+
+
 def read_archive(spark: SparkSession, path: str, dates=None) -> DataFrame:
     """Read the archive back with its declared schema; ``dates`` prunes date folders."""
     df = spark.read.schema(RAW_DDL).options(**_READ_OPTIONS).csv(path)
@@ -102,7 +109,7 @@ def write_ten_column_files(raw_hits: DataFrame, path: str) -> None:
     ten = [c.split()[0] for c in TEN_COLUMN_DDL.split(", ")]
     (
         raw_hits.repartition(*SNAPSHOT)
-        .sortWithinPartitions(*SNAPSHOT, "pos")
+        .sortWithinPartitions("date_extract", "query", "region", "pos")
         .select(*ten, "query", "region", F.col("date_extract").alias("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
