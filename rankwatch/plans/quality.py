@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from rankwatch.operators import quality as q
@@ -53,7 +55,8 @@ def repair_fact_table(warehouse) -> DataFrame:
     old folder moved aside (kept, not deleted) and the new one moved into place.
     """
     spark = warehouse.spark
-    staging = f"{warehouse.videos_path}.repaired"
+    run = uuid.uuid4().hex[:12]
+    staging = f"{warehouse.videos_path}.repaired-{run}"
     (
         with_fingerprint(q.repair_doubled(warehouse.videos())).repartition("date_extract", "query", "region")
         .write.mode("overwrite").partitionBy("date_extract").parquet(staging)
@@ -62,9 +65,12 @@ def repair_fact_table(warehouse) -> DataFrame:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     old = jvm.org.apache.hadoop.fs.Path(warehouse.videos_path)
     fs = old.getFileSystem(conf)
-    replaced = jvm.org.apache.hadoop.fs.Path(f"{warehouse.videos_path}.replaced")
-    if not (fs.rename(old, replaced) and fs.rename(jvm.org.apache.hadoop.fs.Path(staging), old)):
-        raise RuntimeError("could not swap the repaired fact table into place")
+    replaced = jvm.org.apache.hadoop.fs.Path(f"{warehouse.videos_path}.replaced-{run}")
+    if not fs.rename(old, replaced):
+        raise RuntimeError("could not move the fact table aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), old):
+        fs.rename(replaced, old)
+        raise RuntimeError("could not move the repaired fact table into place; the old one is kept")
     return warehouse.videos()
 
 
