@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "rankwatch", **conf
     if master:
         builder = builder.master(master)
     defaults = {
+        # Checkpoints that no later step needs are removed with their tables.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Streaming state (page groups, open snapshots, per-video statistics) can
@@ -42,6 +44,8 @@ def build_session(master: str | None = None, app_name: str = "rankwatch", **conf
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_conf(spark)
+    if spark.sparkContext.master.startswith("local"):
+        shared_dir(spark)
     return spark
 
 
@@ -102,16 +106,3 @@ def ensure_worker_imports(spark: SparkSession) -> None:
     if parent not in paths:
         sc.environment["PYTHONPATH"] = os.pathsep.join([parent, *paths])
     _SHIPPED.add(sc.applicationId)
-
-
-def spread(df):
-    """Spread rows over all task slots before CPU-heavy per-row work.
-
-    A table stored as a few large files scans in a few tasks; text profiling on
-    such a scan would run on a few cores only. When the scan already has enough
-    partitions (the normal case for a large table) this is a no-op.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
