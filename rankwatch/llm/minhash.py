@@ -111,6 +111,17 @@ def grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(named.join(several, "bucket", "left_semi").join(sizes, ["bucket", "group"]), "buckets")
 
 
+def joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The groups after further pairs were confirmed.
+
+    A group so far enters as one edge per member, so its links are not walked again.
+    """
+    links = stored(linked(pairs, sets, similarity), "links")
+    if links.isEmpty():
+        return groups
+    return component_edges(groups.toDF("src", "dst").unionByName(links), lambda df: stored(df, "groups"))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                     similarity: int = SIMILARITY) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` percent or more.
@@ -147,8 +158,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.struct("size", F.xxhash64("bucket", "node")),
     ).alias("p")).select("bucket", "p.*")
     pairs = members.join(pivot, "bucket").where(apart("group", "other")).select(F.col("node").alias("src"), "dst").distinct()
-    links = stored(links.unionByName(linked(pairs, sets, similarity)), "links")
-    groups = component_edges(links, lambda df: stored(df, "groups"))
+    groups = joined(groups, pairs, sets, similarity)
 
     # What is still apart is compared in full, each pair in the first bucket that it shares.
     members = grouped(members.drop("group", "size"), groups).join(classes.select(F.col("id").alias("node"), "bands"), "node")
@@ -156,8 +166,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = members.join(other, (F.col("bucket") == F.col("place")) & (F.col("node") < F.col("dst")) & apart("group", "other") & (
         F.get(F.array_intersect("bands", "theirs"), F.lit(0)) == F.col("bucket")
     )).select(F.col("node").alias("src"), "dst")
-    links = stored(links.unionByName(linked(pairs, sets, similarity)), "links")
-    groups = component_edges(links, lambda df: stored(df, "groups"))
+    groups = joined(groups, pairs, sets, similarity)
 
     by_set = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")
