@@ -2,6 +2,10 @@
 
 Without ``--out`` the first rows are shown; with it the result is written as Parquet.
 ``python -m rankwatch --list`` prints the job names.
+
+With ``--warehouse PATH`` the jobs ``daily_load`` and ``replay_archive`` work on a lasting
+warehouse, and ``--from`` and ``--to`` choose the days. A replay reads the warehouse's own
+archive and needs no tables folder.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import argparse
 
 from rankwatch.jobs import all_jobs
+from rankwatch.plans.loads import load_days, replay_days
 from rankwatch.session import build_session
 
 
@@ -20,13 +25,27 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--warehouse")
+    parser.add_argument("--from", dest="first_day", metavar="YYYY-MM-DD")
+    parser.add_argument("--to", dest="last_day", metavar="YYYY-MM-DD")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return
+    if args.warehouse and args.job not in ("daily_load", "replay_archive"):
+        parser.error("--warehouse goes with daily_load or replay_archive")
+    if (args.first_day or args.last_day) and not args.warehouse:
+        parser.error("--from and --to need --warehouse")
+    if not args.tables_dir and not (args.warehouse and args.job == "replay_archive"):
+        parser.error("name the tables folder")
     spark = build_session(args.master)
-    df = jobs[args.job](spark, args.tables_dir)
+    if not args.warehouse:
+        df = jobs[args.job](spark, args.tables_dir)
+    elif args.job == "daily_load":
+        df = load_days(spark, args.tables_dir, args.warehouse, args.first_day, args.last_day).facts
+    else:
+        df = replay_days(spark, args.warehouse, args.first_day, args.last_day).facts
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -5,6 +5,7 @@ Layout under the warehouse root:
   channels/                          Parquet, one row per channel, insert-only
   videos/date_extract=YYYY-MM-DD/    Parquet fact rows, partitioned by date
   archive/date_extract=YYYY-MM-DD/   headed CSV of the uncleaned hits
+  missing_lookups/date_extract=...   Parquet, loaded hits whose lookups were missing
 
 The unit of load is a whole date: dynamic partition overwrite replaces exactly
 the dates written, and a date whose reload has no rows is emptied explicitly.
@@ -45,9 +46,6 @@ def new_channels(staged: DataFrame, channels: DataFrame) -> DataFrame:
     return first_titles(staged).join(channels.select("channel_id"), "channel_id", "left_anti").select(*CHANNEL_COLS)
 
 
-# Fact writes are clustered by snapshot: each date folder receives files from
-# several tasks instead of one task holding a whole day.
-WRITE_CLUSTER = ("date_extract", "query", "region")
 # Stored beside the fact columns: a fingerprint of the whole row, so reports that
 # need exact whole-row de-duplication never read the long text columns.
 STORED_DDL = f"{VIDEOS_DDL}, {FINGERPRINT_COLS[0]} BIGINT, {FINGERPRINT_COLS[1]} INT"
@@ -57,6 +55,12 @@ def with_fingerprint(facts: DataFrame) -> DataFrame:
     return facts.select(*FACT_COLS, *row_fingerprint(FACT_COLS))
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows gathered by date for writing: few files per date, and a large date is
+    still divided among several tasks."""
+    return rows.hint("rebalance", "date_extract")
+
+
 class Warehouse:
     """Paths and the write operations of one warehouse folder."""
 
@@ -66,6 +70,7 @@ class Warehouse:
         self.channels_path = f"{self.root}/channels"
         self.videos_path = f"{self.root}/videos"
         self.archive_path = f"{self.root}/archive"
+        self.missing_path = f"{self.root}/missing_lookups"
 
     # Reads.
 
@@ -90,14 +95,16 @@ class Warehouse:
         empty_videos.write.mode("ignore").partitionBy("date_extract").parquet(self.videos_path)
         return self
 
-    def seed(self, channels: DataFrame, videos: DataFrame) -> Warehouse:
-        """Start a new warehouse from already-loaded channel and fact tables.
+    def seed(self, channels: DataFrame, videos: DataFrame | None = None) -> Warehouse:
+        """Start a new warehouse from already-loaded channels and, if given, facts.
 
         Fails if the folder already holds tables, so nothing is ever replaced.
         """
         channels.select(*CHANNEL_COLS).write.mode("errorifexists").parquet(self.channels_path)
+        if videos is None:
+            videos = self.spark.createDataFrame([], VIDEOS_DDL)
         (
-            with_fingerprint(videos).repartition(*WRITE_CLUSTER)
+            by_date(with_fingerprint(videos))
             .write.mode("errorifexists").partitionBy("date_extract").parquet(self.videos_path)
         )
         return self
@@ -135,18 +142,24 @@ class Warehouse:
         Dates with rows are rewritten by dynamic partition overwrite; a date with
         no rows left is emptied by overwriting its partition with no rows.
         """
-        facts = facts.select(*FACT_COLS)
+        self._replace(with_fingerprint(facts), dates, self.videos_path)
+
+    def report_missing_lookups(self, missing: DataFrame, dates: list) -> DataFrame:
+        """Replace the report of hits without lookups for ``dates``; returns it."""
+        missing = missing.checkpoint(eager=True)
+        self._replace(missing, dates, self.missing_path)
+        return missing
+
+    def _replace(self, rows: DataFrame, dates: list, path: str) -> None:
         (
-            with_fingerprint(facts).repartition(*WRITE_CLUSTER)
-            .write.mode("overwrite")
+            by_date(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_extract")
-            .parquet(self.videos_path)
+            .partitionBy("date_extract").parquet(path)
         )
-        kept = {r[0] for r in facts.select("date_extract").distinct().collect()}
-        empty = self.spark.createDataFrame([], STORED_DDL).drop("date_extract")
+        kept = {r[0] for r in rows.select("date_extract").distinct().collect()}
+        empty = self.spark.createDataFrame([], rows.schema).drop("date_extract")
         for day in sorted(set(dates) - kept):
-            empty.write.mode("overwrite").parquet(f"{self.videos_path}/date_extract={day.isoformat()}")
+            empty.write.mode("overwrite").parquet(f"{path}/date_extract={day.isoformat()}")
 
     def archive(self, raw_hits: DataFrame, dates: list = ()) -> None:
         """Replace the archive of every date in ``raw_hits``, and empty that of other ``dates``."""
@@ -160,7 +173,7 @@ class Warehouse:
     def append_facts(self, facts: DataFrame) -> None:
         """Add fact rows without touching what a date already holds."""
         (
-            with_fingerprint(facts).repartition(*WRITE_CLUSTER)
+            by_date(with_fingerprint(facts))
             .write.mode("append").partitionBy("date_extract").parquet(self.videos_path)
         )
 

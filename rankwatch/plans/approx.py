@@ -103,11 +103,11 @@ def similar_sets(sets: DataFrame, group: list[str], item: str, member: str, thre
     return shared.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
 
-def approx_similar_queries(videos: DataFrame, threshold: float = 0.5) -> DataFrame:
+def approx_similar_queries(videos: DataFrame, threshold: float = 0.55) -> DataFrame:
     """Pairs of queries in one region whose video sets have Jaccard similarity >= ``threshold``.
 
-    The similarity is exact; ``threshold`` sits between the 0.45 below which
-    no pair may appear and the 0.55 above which every pair must.
+    The similarity is exact. A higher threshold shortens the prefixes, so that fewer
+    queries meet over a common video.
     """
     sets = videos.select("region", "query", "video_id").distinct()
     pairs = similar_sets(sets, ["region"], "video_id", "query", threshold)

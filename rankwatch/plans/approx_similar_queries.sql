@@ -8,4 +8,4 @@ p AS (
 SELECT p.region, query_a, query_b, shared / (na.size + nb.size - shared) AS similarity
 FROM p JOIN n na ON na.region = p.region AND na.query = query_a
 JOIN n nb ON nb.region = p.region AND nb.query = query_b
-WHERE shared / (na.size + nb.size - shared) >= 0.5
+WHERE shared / (na.size + nb.size - shared) >= 0.55

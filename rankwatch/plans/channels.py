@@ -133,24 +133,16 @@ def channel_title_versions(raw_hits: DataFrame) -> DataFrame:
     return title_versions(daily_titles(raw_hits))
 
 
-def merge_title_history(history: DataFrame, raw_hits: DataFrame) -> DataFrame:
-    """Merge newly archived hits into an existing title history.
-
-    Closed versions stay as they are. Each channel's open version is replayed as
-    an observation on its first date, together with the new days after it; the
-    open version is closed when the title changes and the new one inserted.
-    Days on or before a channel's open version carry no new information and are
-    ignored, so merging the same hits twice changes nothing.
+def merge_title_history(history: DataFrame, archived_hits: DataFrame, new_hits: DataFrame) -> DataFrame:
+    """Bring a title history up to date with newly archived hits.
+
+    Channels seen in ``new_hits`` are rebuilt from all their archived days (which include
+    the new ones), so a day that arrives late can also split an older version. The
+    history of other channels stays as it is.
     """
-    closed = history.where(~F.col("is_current"))
-    open_ = history.where(F.col("is_current")).select(
-        "channel_id", F.col("valid_from").alias("date_extract"), "channel_title"
-    )
-    since = open_.select("channel_id", F.col("date_extract").alias("_open_from"))
-    new_days = daily_titles(raw_hits).join(since, "channel_id", "left").where(
-        F.col("_open_from").isNull() | (F.col("date_extract") > F.col("_open_from"))
-    ).drop("_open_from")
-    return closed.unionByName(title_versions(open_.unionByName(new_days)))
+    seen = new_hits.select("channel_id").distinct()
+    rebuilt = channel_title_versions(archived_hits.join(seen, "channel_id", "left_semi"))
+    return history.join(seen, "channel_id", "left_anti").unionByName(rebuilt)
 
 
 # Jobs over a tables folder.

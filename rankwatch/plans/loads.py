@@ -28,7 +28,7 @@ from rankwatch.operators.extract import (
 from rankwatch.operators.model import Warehouse
 from rankwatch.operators.quality import null_counts, raise_on_violations
 from rankwatch.schemas import FACT_COLS, SNAPSHOT
-from rankwatch.session import run_dir
+from rankwatch.session import run_dir, shared_dir
 from rankwatch.sources import archive, database
 from rankwatch.sources.tables import Tables
 
@@ -55,7 +55,12 @@ def landed_dates(pages: DataFrame) -> list:
 
 def missing_lookups(pages: DataFrame, details: DataFrame, max_pages: int = DAILY_PAGE_CAP) -> DataFrame:
     """Hits with a video id whose snippet or statistics lookup is absent or empty."""
-    hits = explode_hits(used_pages(pages, max_pages)).where(F.length("video_id") > 0)
+    return without_lookups(explode_hits(used_pages(pages, max_pages)), details)
+
+
+def without_lookups(hits: DataFrame, details: DataFrame) -> DataFrame:
+    """Those of the hits with a video id that lack a snippet or statistics lookup with items."""
+    hits = hits.where(F.length("video_id") > 0)
     parts = details.groupBy("date_extract", "video_id").agg(
         F.expr("min_by(size(response.items) > 0, fetch_seq) FILTER (WHERE part = 'snippet')").alias("_snippet"),
         F.expr("min_by(size(response.items) > 0, fetch_seq) FILTER (WHERE part = 'statistics')").alias("_stats"),
@@ -71,12 +76,13 @@ def missing_lookups(pages: DataFrame, details: DataFrame, max_pages: int = DAILY
 def daily_load(warehouse: Warehouse, pages: DataFrame, details: DataFrame,
                max_pages: int = DAILY_PAGE_CAP, mode: str = "replace") -> LoadResult:
     """Load every landed snapshot date: archive raw hits, insert channels, replace
-    (or, with ``mode="append"``, add to) the fact dates."""
+    (or, with ``mode="append"``, add to) the fact dates, and report missing lookups."""
     dates = landed_dates(pages)
     raw = extract_hits(pages, details, max_pages).checkpoint(eager=True)
     staged = clean_rank(raw).checkpoint(eager=True)
     facts = warehouse.load_staged(staged, dates, raw_hits=raw, mode=mode)
-    return LoadResult(facts, dates, missing_lookups(pages, details, max_pages))
+    missing = warehouse.report_missing_lookups(without_lookups(raw, details), dates)
+    return LoadResult(facts, dates, missing)
 
 
 def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "replace") -> LoadResult:
@@ -87,13 +93,6 @@ def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "repla
     return LoadResult(facts, dates)
 
 
-def merge_fact_days(videos: DataFrame, raw_hits: DataFrame) -> DataFrame:
-    """The fact table with every date of ``raw_hits`` replaced by its cleaned rows."""
-    cleaned = clean_rank(raw_hits).select(*FACT_COLS)
-    dates = raw_hits.select("date_extract").distinct()
-    return videos.select(*FACT_COLS).join(dates, "date_extract", "left_anti").select(*FACT_COLS).unionByName(cleaned)
-
-
 def replace_fact_days(warehouse: Warehouse, raw_hits: DataFrame) -> DataFrame:
     """Write the cleaned dates of ``raw_hits`` into the fact table, validating first."""
     dates = landed_dates(raw_hits)
@@ -115,7 +114,8 @@ def raw_extract_load(spark: SparkSession, pages: DataFrame, details: DataFrame,
     """Append raw rows to a relational table (video id nullable) and read the table back."""
     rows = raw_extract_rows(pages, details, max_pages)
     database.write_table(rows, url, table, mode="append")
-    back = database.read_table(spark, url, table, {"preferTimestampNTZ": "true"})
+    # A page has at most 50 hits, so ranks divide the table evenly.
+    back = database.read_table(spark, url, table, {"preferTimestampNTZ": "true"}, ("rank", 1, 50 * max_pages, 2 * max_pages))
     return back.select(*RAW_TABLE_COLS)
 
 
@@ -135,11 +135,41 @@ def export_archive(spark: SparkSession, raw_hits: DataFrame, path: str) -> DataF
     return archive.read_archive(spark, path)
 
 
+# Loads into a lasting warehouse, over chosen days.
+
+def between(rows: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
+    """Rows whose snapshot date lies in the range; an end that is None is open."""
+    if first_day:
+        rows = rows.where(F.col("date_extract") >= F.lit(first_day).cast("date"))
+    if last_day:
+        rows = rows.where(F.col("date_extract") <= F.lit(last_day).cast("date"))
+    return rows
+
+
+def load_days(spark: SparkSession, tables_dir: str, warehouse_dir: str,
+              first_day: str | None = None, last_day: str | None = None) -> LoadResult:
+    """Load the landed days of the range into the warehouse at ``warehouse_dir``,
+    which is created if it does not exist. Other days stay untouched."""
+    shared_dir(spark)
+    t = Tables(spark, tables_dir)
+    pages, details = (between(df, first_day, last_day) for df in (t.search_pages, t.video_details))
+    return daily_load(Warehouse(spark, warehouse_dir).create(), pages, details)
+
+
+def replay_days(spark: SparkSession, warehouse_dir: str,
+                first_day: str | None = None, last_day: str | None = None) -> LoadResult:
+    """Reload the days of the range from the warehouse's own archive."""
+    shared_dir(spark)
+    warehouse = Warehouse(spark, warehouse_dir).create()
+    return replay_archive(warehouse, between(archive.read_archive(spark, warehouse.archive_path), first_day, last_day))
+
+
 # Jobs over a tables folder. Jobs that write start a fresh warehouse under the
-# session's shared folder, seeded with the folder's channels and videos.
+# session's shared folder, seeded with the folder's channels. Facts are copied only
+# where the result includes days that the job does not load.
 
-def _warehouse(spark, tables: Tables, name: str) -> Warehouse:
-    return Warehouse(spark, run_dir(spark, name)).seed(tables.channels, tables.videos)
+def _warehouse(spark, tables: Tables, name: str, with_facts: bool = False) -> Warehouse:
+    return Warehouse(spark, run_dir(spark, name)).seed(tables.channels, tables.videos if with_facts else None)
 
 
 def extract_raw_hits_job(spark, tables_dir: str) -> DataFrame:
@@ -158,7 +188,7 @@ def load_new_channels_job(spark, tables_dir: str) -> DataFrame:
 
 def replace_fact_days_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return replace_fact_days(_warehouse(spark, t, "replace-fact-days"), t.raw_hits)
+    return replace_fact_days(_warehouse(spark, t, "replace-fact-days", with_facts=True), t.raw_hits)
 
 
 def daily_load_job(spark, tables_dir: str) -> DataFrame:
@@ -173,12 +203,12 @@ def replay_archive_job(spark, tables_dir: str) -> DataFrame:
 
 def raw_extract_load_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return raw_extract_load(spark, t.search_pages, t.video_details, database.embedded_url())
+    return raw_extract_load(spark, t.search_pages, t.video_details, database.target_url(spark))
 
 
 def publish_to_database_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return publish_to_database(spark, t.channels, t.videos, database.embedded_url())
+    return publish_to_database(spark, t.channels, t.videos, database.target_url(spark))
 
 
 def export_archive_csv_job(spark, tables_dir: str) -> DataFrame:

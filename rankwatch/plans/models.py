@@ -99,10 +99,17 @@ def attribute_importance_by_day(videos: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("date_extract").orderBy(F.desc("importance"), "attribute")
     daily = daily.withColumn("importance_rank", F.row_number().over(day).cast("int"))
-    return daily.select(
-        "date_extract", "attribute", "snapshots", "mean_spearman", "importance", "importance_rank",
-        (F.col("importance_rank") == 1).alias("is_leading"),
+    # One row per day, so that a day can be compared with the one before.
+    days = daily.groupBy("date_extract").agg(
+        F.min_by("attribute", "importance_rank").alias("_leader"),
+        F.collect_list(F.struct(
+            "attribute", "snapshots", "mean_spearman", "importance", "importance_rank",
+            (F.col("importance_rank") == 1).alias("is_leading"),
+        )).alias("_attributes"),
     )
+    before = F.lag("_leader").over(Window.orderBy("date_extract"))
+    days = days.withColumn("leader_changed", F.coalesce(before != F.col("_leader"), F.lit(False)))
+    return days.select("date_extract", F.inline("_attributes"), "leader_changed")
 
 
 def consensus_video_ranking(videos: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from rankwatch.streaming import incremental, monitors
 def incremental_daily_load_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = run_dir(spark, "incremental")
-    warehouse = Warehouse(spark, f"{root}/warehouse").seed(t.channels, t.videos)
+    warehouse = Warehouse(spark, f"{root}/warehouse").seed(t.channels)
     dates = incremental.incremental_daily_load(
         spark, warehouse, pages_landing(tables_dir, "search_pages.parquet"), lookups_landing(tables_dir, "video_details.parquet"),
         f"{root}/checkpoint",

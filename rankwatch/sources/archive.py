@@ -52,15 +52,17 @@ def _unprotect(c: str):
     return F.regexp_replace(F.col(c), r"^\\(\\+N)$", "$1")
 
 
-def write_archive(raw_hits: DataFrame, path: str) -> None:
+def write_archive(raw_hits: DataFrame, path: str, files_per_date: int = 8) -> None:
     """Write raw hits as ``<path>/date_extract=YYYY-MM-DD/*.csv``, replacing the dates written.
 
     Each snapshot lands in one file in ``pos`` order, so a reader without the
-    ``pos`` column still sees the search order.
+    ``pos`` column still sees the search order. The searches of a date share at most
+    ``files_per_date`` files.
     """
+    file = F.pmod(F.xxhash64("query", "region"), F.lit(files_per_date))
     rows = raw_hits.select(*RAW_COLS).withColumns({c: _protect(c) for c in _TEXT_COLS})
     (
-        rows.repartition(*SNAPSHOT)
+        rows.repartition("date_extract", file)
         .sortWithinPartitions("date_extract", "query", "region", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

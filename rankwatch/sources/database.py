@@ -20,6 +20,23 @@ def embedded_url(name: str | None = None) -> str:
     return f"jdbc:derby:memory:{name or 'rankwatch_' + uuid.uuid4().hex[:10]};create=true"
 
 
+URL_SETTING = "spark.rankwatch.jdbc.url"
+
+
+def target_url(spark: SparkSession) -> str:
+    """The database that jobs write to, from the setting ``spark.rankwatch.jdbc.url``.
+
+    Only a session in local mode may leave it out: it gets a private in-memory
+    database, which executors of a cluster could not share.
+    """
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {URL_SETTING} to the address of the target database")
+    return embedded_url()
+
+
 def _props(url: str, properties: dict | None) -> dict:
     props = dict(properties or {})
     if url.startswith("jdbc:derby:"):
@@ -37,8 +54,16 @@ def write_table(df: DataFrame, url: str, table: str, mode: str = "append",
     writer.jdbc(url, table, mode=mode, properties=_props(url, properties))
 
 
-def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=_props(url, properties))
+def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+               ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read a table; ``ranges`` (column, low, high, parts) reads it over several connections.
+
+    Rows beyond the bounds, and those without a value, are read too.
+    """
+    split = {}
+    if ranges:
+        split = dict(zip(("column", "lowerBound", "upperBound", "numPartitions"), ranges))
+    return spark.read.jdbc(url, table, properties=_props(url, properties), **split)
 
 
 def count_rows(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> int:

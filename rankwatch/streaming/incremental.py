@@ -52,8 +52,9 @@ def incremental_daily_load(spark: SparkSession, warehouse: Warehouse, pages: Lan
 
     def load(batch: DataFrame, batch_id: int) -> None:
         dates = sorted(r[0] for r in batch.distinct().collect())
-        if dates and reload_dates(spark, warehouse, pages, lookups, dates) is not None:
-            reloaded.extend(dates)
+        result = reload_dates(spark, warehouse, pages, lookups, dates) if dates else None
+        if result is not None:
+            reloaded.extend(result.dates)
 
     stream = landed_date_stream(spark, pages, lookups, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(load), checkpoint)

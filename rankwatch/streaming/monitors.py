@@ -139,38 +139,39 @@ def stream_snapshot_completion(spark: SparkSession, pages: Landing, out_path: st
 # Hourly landings ----------------------------------------------------------------
 
 HOURLY_DDL = (
-    "window_start TIMESTAMP, window_end TIMESTAMP, pages BIGINT, items BIGINT, snapshots BIGINT, late_pages BIGINT"
+    "window_start TIMESTAMP, window_end TIMESTAMP, query STRING, region STRING, date_extract DATE, "
+    "pages BIGINT, items BIGINT, late_pages BIGINT"
 )
 
 
 def hourly_landings(pages: DataFrame) -> DataFrame:
-    """Streaming: pages, items, snapshots and late pages per UTC hour of landing.
+    """Streaming: pages, items and late pages of each snapshot per UTC hour of landing.
 
-    State is one small entry per hour (the set of snapshots seen in it), so no
-    watermark is needed and files arriving in any order still count exactly.
+    State is one row of counters per hour and snapshot, so a busy hour spreads over all
+    tasks. No watermark is needed, and files arriving in any order still count exactly.
     """
     late = F.datediff(utc_date("landed_at"), F.col("date_extract")) > 1
-    agg = (
-        pages.groupBy(F.window("landed_at", "1 hour"))
-        .agg(
-            F.count(F.lit(1)).alias("pages"),
-            F.sum(item_count("response.items")).cast("bigint").alias("items"),
-            F.collect_set(F.struct(*K)).alias("_snapshots"),
-            F.count_if(late).alias("late_pages"),
-        )
+    agg = pages.groupBy(F.window("landed_at", "1 hour"), *K).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(item_count("response.items")).cast("bigint").alias("items"),
+        F.count_if(late).alias("late_pages"),
     )
     return agg.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "pages", "items", F.size("_snapshots").cast("bigint").alias("snapshots"), "late_pages",
+        *K, "pages", "items", "late_pages",
     )
 
 
 def hourly_landing_counts(spark: SparkSession, pages: Landing, out_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    table = KeyedTable(spark, out_path, HOURLY_DDL, ["window_start"], buckets=16)
+    """Keep the counters of each hour and snapshot, and add them up per hour."""
+    table = KeyedTable(spark, out_path, HOURLY_DDL, ["window_start", *K])
     stream = hourly_landings(pages.stream(spark, max_files_per_trigger))
     run_available(stream.writeStream.outputMode("update").foreachBatch(lambda df, _: table.upsert(df)), checkpoint)
-    return table.read()
+    return table.read().groupBy("window_start", "window_end").agg(
+        F.sum("pages").alias("pages"), F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("snapshots"), F.sum("late_pages").alias("late_pages"),
+    )
 
 
 # Lookup sessions ----------------------------------------------------------------
@@ -181,22 +182,32 @@ SESSION_GAP_SECONDS = 600
 def lookup_sessions_of(details: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of lookups per date: a gap longer than ``gap_seconds`` starts a new one.
 
-    The window runs per date_extract, a partition bounded by one day's lookups.
+    Lookups are first added up in slots as long as the gap. No gap fits inside a slot, so
+    the window sees only the slots of a date, however many lookups they hold. Lookups
+    without a time form a session of their own.
     """
-    w = Window.partitionBy("date_extract").orderBy("fetched_at", "lookup_id")
-    gap = F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(w))
+    # Slot -1 holds the lookups without a time.
+    slotted = details.select(
+        "date_extract", "fetched_at", "video_id", (item_count("response.items") == 0).alias("_empty"),
+        F.coalesce(F.floor(F.unix_seconds("fetched_at") / gap_seconds), F.lit(-1)).alias("_slot"),
+    )
+    slots = slotted.groupBy("date_extract", "_slot").agg(
+        F.min("fetched_at").alias("_from"), F.max("fetched_at").alias("_to"),
+        F.count(F.lit(1)).alias("_lookups"), F.count_if("_empty").alias("_empty"),
+    )
+    w = Window.partitionBy("date_extract").orderBy("_slot")
+    gap = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(w))
     starts = F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int")
-    rows = details.select(
-        "date_extract", "fetched_at", "lookup_id", "video_id",
-        (item_count("response.items") == 0).alias("_empty"),
-    ).withColumn("_session", F.sum(starts).over(w))
-    return rows.groupBy("date_extract", "_session").agg(
-        F.min("fetched_at").alias("session_start"),
-        F.max("fetched_at").alias("session_end"),
-        F.count(F.lit(1)).alias("lookups"),
-        F.count_distinct("video_id").alias("videos"),
-        F.count_if("_empty").alias("empty"),
-    ).drop("_session")
+    slots = slots.withColumn("_start", starts).withColumn("_session", F.sum("_start").over(w))
+    videos = slotted.select("date_extract", "_slot", "video_id").distinct().join(
+        slots.select("date_extract", "_slot", "_session"), ["date_extract", "_slot"]
+    ).groupBy("date_extract", "_session").agg(F.count_distinct("video_id").alias("videos"))
+    return slots.groupBy("date_extract", "_session").agg(
+        F.min("_from").alias("session_start"), F.max("_to").alias("session_end"),
+        F.sum("_lookups").alias("lookups"), F.sum("_empty").alias("empty"),
+    ).join(videos, ["date_extract", "_session"]).select(
+        "date_extract", "session_start", "session_end", "lookups", "videos", "empty"
+    )
 
 
 SESSIONS_DDL = (

@@ -47,6 +47,11 @@ class KeyedTable:
         """Insert rows whose keys are absent; rows of existing keys stay as they are."""
         self._merge(rows, replace=False)
 
+    def _without(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """Rows whose key ``other`` lacks; a null in a key equals a null."""
+        keys = other.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        return rows.join(keys, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], "left_anti")
+
     def _merge(self, updates: DataFrame, replace: bool) -> None:
         # Stored first: the merge reads the batch several times.
         updates = self._bucketed(updates.select(*self.columns)).checkpoint(eager=True)
@@ -55,9 +60,9 @@ class KeyedTable:
             return
         existing = self._bucketed(self.read()).where(F.col(BUCKET).isin(touched))
         if replace:
-            merged = existing.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+            merged = self._without(existing, updates).unionByName(updates)
         else:
-            merged = existing.unionByName(updates.join(existing.select(*self.keys), self.keys, "left_anti"))
+            merged = existing.unionByName(self._without(updates, existing))
         merged = merged.checkpoint(eager=True)
         (
             merged.repartition(BUCKET).write.mode("overwrite")

@@ -148,10 +148,10 @@ def test_title_history_merge_equals_full_history(spark, mid_dir):
     dates = sorted(r[0] for r in raw.select("date_extract").distinct().collect())
     cut = dates[len(dates) // 2]
     first = channel_title_versions(raw.where(F.col("date_extract") <= cut))
-    merged = merge_title_history(first, raw.where(F.col("date_extract") > cut))
+    merged = merge_title_history(first, raw, raw.where(F.col("date_extract") > cut))
     full = channel_title_versions(raw)
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in full.collect())
-    again = merge_title_history(merged, raw.where(F.col("date_extract") > cut))
+    again = merge_title_history(merged, raw, raw.where(F.col("date_extract") > cut))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in full.collect())
 
 
