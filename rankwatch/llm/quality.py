@@ -1,11 +1,11 @@
 """Expected grade of documents, learned from graded ratings.
 
-Ordinal regression with cumulative links: one set of weights over hashed tokens gives a
-document's score, and ordered thresholds cut the scores into grades. The tokens are the
-words of a text, their beginnings (inflected words count together) and its shape (share of capitals, signs and digits, repeated words and
-lines), so long runs of shouting or lists count as much as single words. From the model
-follow the expected grade and the probability of the top grade, by which documents are
-selected.
+Ordinal regression with a logit model per boundary between grades: hashed tokens have one
+weight at each boundary, as what tells toxic from clean text says little about how well it
+is written. The tokens are the words of a text, their beginnings (inflected words count
+together) and its shape (share of capitals, signs and digits, repeated words and lines), so
+long runs of shouting or lists count as much as single words. From the model follow the
+expected grade and the probability of the top grade, by which documents are selected.
 
 The model is trained on the driver from about ``SAMPLE_ROWS`` rated documents.
 """
@@ -25,7 +25,7 @@ from rankwatch.llm.common import map_arrow, pick, read
 SAMPLE_ROWS = 8000
 BUCKETS = 1 << 22
 MIN_DOCUMENTS = 5
-# A token has a weight only if the grades of its documents differ from the others' by so many standard errors.
+# A token has weights only if, at some boundary, the grades of its documents differ from the others' by so many standard errors.
 MIN_DEVIATION = 6.0
 SELECTED = 0.5
 # Lengths in bytes of the word beginnings that count as tokens.
@@ -67,59 +67,57 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class GradeModel:
-    """Grades in order, a weight per bucket and the thresholds between the grades."""
+    """Grades in order; per boundary between two grades a column of bucket weights and a threshold."""
 
     grades: np.ndarray
     buckets: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def table(self) -> np.ndarray:
-        out = np.zeros(BUCKETS, dtype=np.float32)
-        out[self.buckets] = self.weights
+    def places(self) -> np.ndarray:
+        """Row of each bucket in ``weights``, or the row after the last for buckets without weights."""
+        out = np.full(BUCKETS, len(self.buckets), dtype=np.int32)
+        out[self.buckets] = np.arange(len(self.buckets))
         return out
 
-    def tails(self, scores: np.ndarray) -> np.ndarray:
+    def tails(self, texts: list[str | None], places: np.ndarray) -> np.ndarray:
         """Probability of each grade above the lowest, or better: one column per threshold."""
-        return sigmoid(scores[:, None] - self.thresholds[None, :])
+        weights = np.vstack([self.weights, np.zeros_like(self.thresholds)])
+        scores = np.array([weights[places[tokens(t)]].sum(axis=0) for t in texts]).reshape(-1, len(self.thresholds))
+        # A grade cannot be less likely to be reached than a better one.
+        return np.minimum.accumulate(sigmoid(scores - self.thresholds), axis=1)
 
 
 def train_grades(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1.0, steps: int = 400) -> GradeModel:
-    """Maximum penalised likelihood of a cumulative logit model, by Adam.
+    """Maximum penalised likelihood of a logit model per boundary between grades, by Adam.
 
-    Tokens that are rare or say nothing about the grade have no weight; in long texts
+    Tokens that are rare or say nothing about any boundary have no weight; in long texts
     thousands of them would otherwise drown the few that matter.
     """
     levels, y = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
-        return GradeModel(levels, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float32), np.zeros(0))
+        return GradeModel(levels, np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0))
     flat = np.concatenate(rows)
     known, columns, seen = np.unique(flat, return_inverse=True, return_counts=True)
     document = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    apart = np.bincount(columns, (y - y.mean())[document]) / np.sqrt(seen) / y.std()
-    kept = (seen >= MIN_DOCUMENTS) & (np.abs(apart) >= MIN_DEVIATION)
+    boundaries = [(y > k).astype(float) for k in range(len(levels) - 1)]
+    apart = np.array([np.bincount(columns, (above - above.mean())[document]) / above.std() for above in boundaries]) / np.sqrt(seen)
+    kept = (seen >= MIN_DOCUMENTS) & (np.abs(apart).max(axis=0) >= MIN_DEVIATION)
     document = document[kept[columns]]
     column = (np.cumsum(kept) - 1)[columns[kept[columns]]]
-    above = np.array([(y > k).mean() for k in range(len(levels) - 1)])
-    # Thresholds are the first one and the logarithms of the gaps after it, so they stay in order.
-    start = -np.log(above / (1 - above))
-    params = np.concatenate([np.zeros(kept.sum()), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
-    n_weights, mean, square = int(kept.sum()), np.zeros_like(params), np.zeros_like(params)
-    for step in range(1, steps + 1):
-        w, first, gaps = params[:n_weights], params[n_weights], np.exp(params[n_weights + 1:])
-        cuts = np.concatenate([[-np.inf, first], first + np.cumsum(gaps), [np.inf]])
-        score = np.bincount(document, w[column], len(rows))
-        low, high = sigmoid(cuts[y] - score), sigmoid(cuts[y + 1] - score)
-        low, high = np.where(y == 0, 0.0, low), np.where(y == len(levels) - 1, 1.0, high)
-        p = np.maximum(high - low, 1e-9)
-        pull = 1 - high - low
-        cut_slope = np.bincount(y, -high * (1 - high) / p, len(levels))[:-1] + np.bincount(y, low * (1 - low) / p, len(levels))[1:]
-        later = np.cumsum(cut_slope[::-1])[::-1]
-        slope = np.concatenate([np.bincount(column, pull[document], n_weights) + penalty * w, later[:1], later[1:] * gaps])
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        params = params - 0.05 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    cuts = np.concatenate([[params[n_weights]], params[n_weights] + np.cumsum(np.exp(params[n_weights + 1:]))])
-    return GradeModel(levels, known[kept].astype(np.int64), params[:n_weights].astype(np.float32), cuts)
+    n_weights, fitted = int(kept.sum()), []
+    for above in boundaries:
+        params = np.append(np.zeros(n_weights), np.log(1 / above.mean() - 1))
+        mean, square = np.zeros_like(params), np.zeros_like(params)
+        for step in range(1, steps + 1):
+            score = np.bincount(document, params[column], len(rows))
+            pull = sigmoid(score - params[-1]) - above
+            slope = np.append(np.bincount(column, pull[document], n_weights) + penalty * params[:-1], -pull.sum())
+            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+            params = params - 0.05 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        fitted.append(params)
+    fitted = np.array(fitted).T
+    return GradeModel(levels, known[kept].astype(np.int64), fitted[:-1], fitted[-1])
 
 
 def fit_quality(documents: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,19 +147,18 @@ def grade_texts(documents: DataFrame, model: GradeModel, text_col: str = "text")
     all ratings are equal, ``p_top`` is 1 and the expected grade that of the ratings or null.
     """
     columns = documents.columns
-    shared = documents.sparkSession.sparkContext.broadcast((model, model.table()))
+    shared = documents.sparkSession.sparkContext.broadcast((model, model.places()))
     top = pa.float64()
 
     def grade(batches):
-        known, weights = shared.value
+        known, places = shared.value
         at = columns.index(text_col)
         for batch in batches:
             n = batch.num_rows
             if len(known.grades) < 2:
                 expected, best = [float(g) for g in known.grades] * n or [None] * n, [1.0] * n
             else:
-                scores = np.array([weights[tokens(t)].sum(dtype=np.float64) for t in batch.column(at).to_pylist()])
-                tails = known.tails(scores)
+                tails = known.tails(batch.column(at).to_pylist(), places)
                 expected, best = known.grades[0] + tails @ np.diff(known.grades), tails[:, -1]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(expected, top), pa.array(best, top)], [*batch.schema.names, "expected_grade", "p_top"],
