@@ -7,17 +7,15 @@ beside one entity is estimated, and the information that this gives about the en
 (pointwise, in bits). A word whose share reaches ``GENERALISE`` is replaced by a general
 term where it stands beside that entity; from ``REMOVE`` on it is removed.
 
-Only places count that differ in their surroundings, so that copies of a text, however
-many, are no evidence. All steps are DataFrame functions; texts are never shuffled.
+Only different texts count, so that copies of a text, however many, are no evidence. All steps are DataFrame functions; texts are never shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from rankwatch.llm.common import pick, read, stored
+from rankwatch.llm.common import match_keys, pick, read, stored
 from rankwatch.llm.spans import SPAN, between, listed, located, masked, matches, ordered
 
 PATTERNS = {
@@ -32,7 +30,7 @@ KINDS = (*PATTERNS, "general", "remove")
 
 AROUND = 80
 TERM = r"\p{L}{4,}+"
-MIN_PLACES = 5
+MIN_TEXTS = 5
 MIN_BITS = 3.0
 GENERALISE = 0.5
 REMOVE = 0.9
@@ -82,13 +80,12 @@ def with_personal_data(documents: DataFrame, text_col: str = "text", to: str = "
 
 
 def neighbours(text: Column, spans: Column) -> Column:
-    """Words around each span: the entity, a hash of the surroundings, the word and its place."""
+    """Words around each span: the entity, the word and its place."""
     def around(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
         entity = F.xxhash64(span["kind"], F.when(span["kind"] == "email", F.lower(value)).otherwise(digits(value)))
         from_ = F.greatest(span["start"] - AROUND, F.lit(0))
         before, after = F.substring(text, from_ + 1, span["start"] - from_), F.substring(text, span["end"] + 1, F.lit(AROUND))
-        place = F.xxhash64(before, after)
 
         def words(part: Column, offset: Column, cut_left: Column, cut_right: Column) -> Column:
             found = matches(part, TERM)
@@ -96,8 +93,7 @@ def neighbours(text: Column, spans: Column) -> Column:
             # Words at the outer edge may be cut off and are left out.
             whole = F.filter(spans_of, lambda s: ~((s["start"] == 0) & cut_left) & ~((s["end"] == F.char_length(part)) & cut_right))
             return F.transform(whole, lambda s: F.struct(
-                entity.alias("entity"), place.alias("place"),
-                F.lower(F.substring(part, s["start"] + 1, s["end"] - s["start"])).alias("term"),
+                entity.alias("entity"), F.lower(F.substring(part, s["start"] + 1, s["end"] - s["start"])).alias("term"),
                 (s["start"] + offset).alias("start"), (s["end"] + offset).alias("end"),
             ))
 
@@ -112,25 +108,21 @@ def neighbours(text: Column, spans: Column) -> Column:
 def revealing_terms(scanned: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of an entity and a word that gives it away: ``entity``, ``term``, ``share``, ``bits``.
 
-    ``scanned`` has the words around entities, ``texts`` all texts of the corpus. Words are
-    looked up in the corpus only if no other entity already rules them out.
+    ``scanned`` has the words around entities and a ``digest`` of their text, ``texts`` all
+    texts of the corpus. A word is looked up in the corpus only if the texts that have it
+    beside some entity do not already rule it out.
     """
-    beside = scanned.select(F.explode("terms").alias("t")).select("t.entity", "t.term", "t.place")
-    joint = beside.groupBy("entity", "term").agg(F.countDistinct("place").alias("places")).where(F.col("places") >= MIN_PLACES)
-    everywhere = Window.partitionBy("term")
-    joint = stored(
-        joint.withColumn("_all", F.sum("places").over(everywhere)).where(F.col("places") >= GENERALISE * F.col("_all")).drop("_all"),
-        "revealing-words",
-    )
-    wanted = joint.select("term").distinct()
-    used = (
-        texts.select(F.xxhash64("text").alias("text"), F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))).alias("term"))
-        .where(F.char_length("term") >= 4).join(wanted, "term", "left_semi")
-        .groupBy("term").agg(F.countDistinct("text").alias("texts"))
-    )
-    n = F.lit(float(max(1, texts.count())))
-    at_entity = scanned.select(F.explode("terms").alias("t")).groupBy("t.entity").agg(F.countDistinct("t.place").alias("mentions"))
-    share = F.least(F.col("places") / F.greatest("texts", "places"), F.lit(1.0))
+    beside = scanned.select("digest", F.explode("terms").alias("t")).select("digest", "t.entity", "t.term")
+    different = F.countDistinct("digest")
+    joint = beside.groupBy("entity", "term").agg(different.alias("together")).where(F.col("together") >= MIN_TEXTS)
+    least = stored(beside.groupBy("term").agg(different.alias("least")).where(F.col("least") >= MIN_TEXTS), "words-beside")
+    joint = stored(match_keys(joint, least, "term", "inner").where(F.col("together") >= GENERALISE * F.col("least")).drop("least"), "revealing-words")
+    wanted = stored(joint.select("term").distinct(), "wanted-words")
+    words = texts.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.transform(matches(F.col("text"), TERM), F.lower))).alias("term"))
+    used = match_keys(words, wanted, "term", "left_semi").groupBy("term").agg(different.alias("texts"))
+    n = float(max(1, texts.select(F.countDistinct(F.xxhash64("text"))).first()[0]))
+    at_entity = beside.groupBy("entity").agg(different.alias("mentions"))
+    share = F.col("together") / F.col("texts")
     return joint.join(used, "term").join(at_entity, "entity").select(
         "entity", "term", share.alias("share"), F.log2(share * n / F.col("mentions")).alias("bits"),
     ).where((F.col("share") >= GENERALISE) & (F.col("bits") >= MIN_BITS))
@@ -146,7 +138,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     rows = pick(documents, id=id_col, text=text_col)
     found = with_personal_data(rows)
     scanned = stored(found.select(
-        F.monotonically_increasing_id().alias("row"), "id", "personal",
+        F.monotonically_increasing_id().alias("row"), "id", F.xxhash64("text").alias("digest"), "personal",
         F.when(F.size("personal") > 0, neighbours(F.col("text"), F.col("personal"))).alias("terms"),
     ), "personal-data")
     told = revealing_terms(scanned, rows.select("text").where(F.col("text").isNotNull()))
@@ -160,7 +152,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
         )).alias("extra"))
     )
     none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return scanned.drop("terms").join(extra, "row", "left").select(
+    return scanned.drop("terms", "digest").join(extra, "row", "left").select(
         F.col("id").alias(id_col), ordered(F.concat("personal", F.coalesce("extra", none)), KINDS).alias("personal"),
     )
 
