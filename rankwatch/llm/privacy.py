@@ -5,9 +5,11 @@ are the protected entities. Masking them is not enough where a name always stand
 the same address: from the whole corpus, the share of a word's texts in which it stands
 beside one entity is estimated, and the information that this gives about the entity
 (pointwise, in bits). A word whose share reaches ``GENERALISE`` is replaced by a general
-term where it stands beside that entity; from ``REMOVE`` on it is removed.
+term; from ``REMOVE`` on it is removed. This holds in all texts, as the word gives most away
+where the entity is not named.
 
-Only different texts count, so that copies of a text, however many, are no evidence. All steps are DataFrame functions; texts are never shuffled.
+Only different texts count, so that copies of a text, however many, are no evidence. All
+steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.llm.common import match_keys, pick, read, stored
-from rankwatch.llm.spans import SPAN, between, listed, located, masked, matches, ordered
+from rankwatch.llm.spans import NO_SPANS, between, listed, located, masked, matches, ordered
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -29,7 +31,7 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](
 KINDS = (*PATTERNS, "general", "remove")
 
 AROUND = 80
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}{2,}+"
 MIN_TEXTS = 5
 MIN_BITS = 3.0
 GENERALISE = 0.5
@@ -80,37 +82,28 @@ def with_personal_data(documents: DataFrame, text_col: str = "text", to: str = "
 
 
 def neighbours(text: Column, spans: Column) -> Column:
-    """Words around each span: the entity, the word and its place."""
+    """Distinct pairs of an entity and a word around it."""
     def around(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
         entity = F.xxhash64(span["kind"], F.when(span["kind"] == "email", F.lower(value)).otherwise(digits(value)))
         from_ = F.greatest(span["start"] - AROUND, F.lit(0))
         before, after = F.substring(text, from_ + 1, span["start"] - from_), F.substring(text, span["end"] + 1, F.lit(AROUND))
+        # Words at the outer edge may be cut off and are left out.
+        before = F.when(from_ > 0, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+        after = F.when(F.char_length(after) == AROUND, F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
+        words = F.concat(matches(before, TERM), matches(after, TERM))
+        return F.transform(words, lambda w: F.struct(entity.alias("entity"), F.lower(w).alias("term")))
 
-        def words(part: Column, offset: Column, cut_left: Column, cut_right: Column) -> Column:
-            found = matches(part, TERM)
-            spans_of = located("term", found, F.split(part, TERM, -1), F.transform(found, lambda _: F.lit(True)))
-            # Words at the outer edge may be cut off and are left out.
-            whole = F.filter(spans_of, lambda s: ~((s["start"] == 0) & cut_left) & ~((s["end"] == F.char_length(part)) & cut_right))
-            return F.transform(whole, lambda s: F.struct(
-                entity.alias("entity"), F.lower(F.substring(part, s["start"] + 1, s["end"] - s["start"])).alias("term"),
-                (s["start"] + offset).alias("start"), (s["end"] + offset).alias("end"),
-            ))
+    return F.array_distinct(F.flatten(F.transform(spans, around)))
 
-        return F.concat(
-            words(before, from_, from_ > 0, F.lit(False)),
-            words(after, span["end"], F.lit(False), F.char_length(after) == AROUND),
-        )
 
-    return F.flatten(F.transform(spans, around))
+def revealing_terms(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Words that give an entity away, and where words that might do so occur.
 
-
-def revealing_terms(scanned: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of an entity and a word that gives it away: ``entity``, ``term``, ``share``, ``bits``.
-
-    ``scanned`` has the words around entities and a ``digest`` of their text, ``texts`` all
-    texts of the corpus. A word is looked up in the corpus only if the texts that have it
-    beside some entity do not already rule it out.
+    The first table has ``entity``, ``term``, ``share`` and ``bits``, the second ``row``,
+    ``word`` as written there and ``term``. ``scanned`` has all texts, each with its
+    ``row``, ``digest`` and words around entities. A word is looked up in the corpus only if
+    the texts that have it beside some entity do not already rule it out.
     """
     beside = scanned.select("digest", F.explode("terms").alias("t")).select("digest", "t.entity", "t.term")
     different = F.countDistinct("digest")
@@ -118,14 +111,24 @@ def revealing_terms(scanned: DataFrame, texts: DataFrame) -> DataFrame:
     least = stored(beside.groupBy("term").agg(different.alias("least")).where(F.col("least") >= MIN_TEXTS), "words-beside")
     joint = stored(match_keys(joint, least, "term", "inner").where(F.col("together") >= GENERALISE * F.col("least")).drop("least"), "revealing-words")
     wanted = stored(joint.select("term").distinct(), "wanted-words")
-    words = texts.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.transform(matches(F.col("text"), TERM), F.lower))).alias("term"))
-    used = match_keys(words, wanted, "term", "left_semi").groupBy("term").agg(different.alias("texts"))
-    n = float(max(1, texts.select(F.countDistinct(F.xxhash64("text"))).first()[0]))
+    words = scanned.select("row", "digest", F.explode(F.array_distinct(matches(F.col("text"), TERM))).alias("word"))
+    occurring = stored(match_keys(words.withColumn("term", F.lower("word")), wanted, "term", "left_semi"), "occurrences")
+    used = occurring.groupBy("term").agg(different.alias("texts"))
+    n = float(max(1, scanned.where(F.col("text").isNotNull()).select(different).first()[0]))
     at_entity = beside.groupBy("entity").agg(different.alias("mentions"))
     share = F.col("together") / F.col("texts")
-    return joint.join(used, "term").join(at_entity, "entity").select(
+    told = joint.join(used, "term").join(at_entity, "entity").select(
         "entity", "term", share.alias("share"), F.log2(share * n / F.col("mentions")).alias("bits"),
     ).where((F.col("share") >= GENERALISE) & (F.col("bits") >= MIN_BITS))
+    return told, occurring.select("row", "word", "term")
+
+
+def occurrences(kind: str, text: Column, words: Column) -> Column:
+    """Spans of all places where one of the words stands as a whole word."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    spans = located(kind, found, F.split(text, pattern, -1), F.transform(found, lambda _: F.lit(True)))
+    return F.when(F.size(words) > 0, spans).otherwise(F.expr(NO_SPANS))
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,25 +138,22 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     ``general`` (a word to be replaced by a general one) and ``remove``. Null and empty
     texts have none; rows that repeat an id are looked at one by one.
     """
-    rows = pick(documents, id=id_col, text=text_col)
-    found = with_personal_data(rows)
+    found = with_personal_data(pick(documents, id=id_col, text=text_col))
     scanned = stored(found.select(
-        F.monotonically_increasing_id().alias("row"), "id", F.xxhash64("text").alias("digest"), "personal",
+        F.monotonically_increasing_id().alias("row"), "id", "text", F.xxhash64("text").alias("digest"), "personal",
         F.when(F.size("personal") > 0, neighbours(F.col("text"), F.col("personal"))).alias("terms"),
     ), "personal-data")
-    told = revealing_terms(scanned, rows.select("text").where(F.col("text").isNotNull()))
-    extra = (
-        scanned.select("row", "personal", F.explode("terms").alias("t")).select("row", "personal", "t.*")
-        .join(told, ["entity", "term"])
-        .where(~F.exists("personal", lambda p: (p["start"] < F.col("end")) & (F.col("start") < p["end"])))
-        .groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-        .groupBy("row").agg(F.collect_list(F.struct(
-            F.when(F.col("share") >= REMOVE, "remove").otherwise("general").alias("kind"), F.col("start"), F.col("end"),
-        )).alias("extra"))
-    )
-    none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return scanned.drop("terms", "digest").join(extra, "row", "left").select(
-        F.col("id").alias(id_col), ordered(F.concat("personal", F.coalesce("extra", none)), KINDS).alias("personal"),
+    told, occurring = revealing_terms(scanned)
+    told = stored(told.groupBy("term").agg(F.max("share").alias("share")), "told-words")
+    listed_if = lambda condition: F.collect_list(F.when(condition, F.col("word")))
+    marks = stored(match_keys(occurring, told, "term", "inner").groupBy("row").agg(
+        listed_if(F.col("share") < REMOVE).alias("general"), listed_if(F.col("share") >= REMOVE).alias("remove"),
+    ), "marks")
+    words = F.concat(*(occurrences(kind, F.col("text"), F.col(kind)) for kind in ("general", "remove")))
+    apart = F.filter(words, lambda w: ~F.exists("personal", lambda p: (p["start"] < w["end"]) & (w["start"] < p["end"])))
+    extra = F.when(F.col("general").isNotNull(), apart).otherwise(F.expr(NO_SPANS))
+    return match_keys(scanned.select("row", "id", "text", "personal"), marks, "row", "left").select(
+        F.col("id").alias(id_col), ordered(F.concat("personal", extra), KINDS).alias("personal"),
     )
 
 
