@@ -188,13 +188,27 @@ def links_of(graph: SmallWorld, queries: np.ndarray, similarity: float, beam: in
 
 
 def audited_beam(graph: SmallWorld, similarity: float, recall: float) -> int:
-    """The narrowest beam whose searches find enough of the links of a sample."""
-    sample = graph.vectors[:: max(1, len(graph.vectors) // AUDITED)]
-    wanted = [np.flatnonzero(graph.vectors @ q >= similarity) for q in sample]
+    """The narrowest beam whose searches find enough of the links of a sample.
+
+    The links of a large group outnumber all others, so vectors outside such groups are
+    sampled once more, and must on average find as large a share of their own links.
+    """
+    vectors = graph.vectors
+    every = lambda numbers: numbers[:: max(1, len(numbers) // AUDITED)]
+    links = lambda numbers: [np.flatnonzero(vectors @ vectors[i] >= similarity - 1e-5) for i in numbers]
+    sample = every(np.arange(len(vectors)))
+    wanted = links(sample)
+    large = [w for w in wanted if len(w) > len(vectors) / AUDITED]
+    outside = every(np.setdiff1d(np.arange(len(vectors)), np.concatenate(large))) if large else sample
+    alone = links(outside)
     beam = BEAM
-    while beam < len(graph.vectors):
-        found = links_of(graph, sample, similarity, beam)
-        if sum(len(np.intersect1d(w, f)) for w, f in zip(wanted, found, strict=True)) >= recall * sum(map(len, wanted)):
+    while beam < len(vectors):
+        hits = lambda numbers, of: np.array([
+            len(np.intersect1d(w, f)) for w, f in zip(of, links_of(graph, vectors[numbers], similarity, beam), strict=True)
+        ])
+        if hits(sample, wanted).sum() >= recall * sum(map(len, wanted)) and (
+            not len(outside) or (hits(outside, alone) / [len(w) for w in alone]).mean() >= recall
+        ):
             break
         beam *= 2
     return beam

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -85,6 +86,20 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     assert {r["vec_id"]: r["component_id"] for r in found} == components(sorted(rows), lambda a, b: b < 300 and close[a, b])
 
 
+def test_the_beam_is_widened_for_vectors_outside_a_large_group(monkeypatch):
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(3000, 32))
+    data[rng.permutation(3000)[:1000]] = data[0]
+    graph = SimpleNamespace(vectors=vectors.unit(data).astype(np.float32))
+
+    def search(graph, queries, similarity, beam):
+        links = [np.flatnonzero(graph.vectors @ q >= similarity - 1e-5) for q in queries]
+        return [found if len(found) > 500 or beam >= 64 else found[:0] for found in links]
+
+    monkeypatch.setattr(vectors, "links_of", search)
+    assert vectors.audited_beam(graph, 0.95, 0.99) == 64
+
+
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
