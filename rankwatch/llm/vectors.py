@@ -234,34 +234,41 @@ def build_graphs(vectors: DataFrame, folder: str, shards: int, similarity: float
     return stored(placed.groupBy("dims", "shard").applyInArrow(build, "dims int, graph string"), "graphs")
 
 
-def links_in(queries: list, raw: np.ndarray, shard: tuple, similarity: float) -> tuple[list[int], list[list]]:
-    """Per query, its links into one shard and those that connect it to smaller ids.
+def links_in(queries: list, raw: np.ndarray, shard: tuple, similarity: float) -> tuple[list[int], list[list[tuple]]]:
+    """Per query, the number of its links into one shard, and pairs of ids that connect them.
 
-    A link is left out if both ends are also linked to one smaller vector, as these two
-    links keep them together; so a dense group does not return all its pairs.
+    Of the smaller vectors linked to a query, those that are also linked to the smallest
+    are paired with that one instead, once for all queries; so a dense group stays together
+    without returning all its pairs.
     """
     graph, vectors, ids, copies, beam = shard
     norms = np.linalg.norm(vectors, axis=1)
-    counts, lower = [], []
+    counts, pairs, paired = [], [], set()
     for query, vector, found in zip(queries, raw, links_of(graph, unit(raw).astype(np.float32), similarity, beam), strict=True):
         cosine = vectors[found] @ vector / (norms[found] * np.linalg.norm(vector))
         linked = sorted((ids[i], i) for i in found[cosine >= similarity].tolist() if ids[i] != query)
         counts.append(int(sum(copies[i] for _, i in linked)))
         below = [i for other, i in linked if other < query]
+        pairs.append([])
         if below:
             least = below[0]
             beside = vectors[below] @ vectors[least] / (norms[below] * norms[least])
-            below = [i for i, c in zip(below, beside.tolist(), strict=True) if i == least or c < similarity]
-        lower.append([ids[i] for i in below])
-    return counts, lower
+            for i, c in zip(below, beside.tolist(), strict=True):
+                if i == least or c < similarity:
+                    pairs[-1].append((query, ids[i]))
+                elif (i, least) not in paired:
+                    paired.add((i, least))
+                    pairs[-1].append((ids[i], ids[least]))
+    return counts, pairs
 
 
 def search_graphs(vectors: DataFrame, graphs: DataFrame, folder: str, similarity: float) -> DataFrame:
-    """Look every vector up in every graph of its length: ``id``, ``n_links`` and smaller ids ``lower``."""
+    """Look every vector up in every graph of its length: ``id``, ``n_links`` and linked ``pairs``."""
     names: dict[int, list[str]] = {}
     for row in graphs.collect():
         names.setdefault(row["dims"], []).append(row["graph"])
     id_type = vectors.schema["id"].dataType.simpleString()
+    pairs_type = f"array<struct<src:{id_type},dst:{id_type}>>"
 
     def search(batches):
         held: dict[int, tuple[list, list]] = {}
@@ -273,17 +280,20 @@ def search_graphs(vectors: DataFrame, graphs: DataFrame, folder: str, similarity
         store, path = open_folder(folder)
         for dims, (queries, raw) in held.items():
             matrix = np.array(raw, dtype=np.float64)
-            total, lower = np.zeros(len(queries), dtype=np.int64), [[] for _ in queries]
+            total, pairs = np.zeros(len(queries), dtype=np.int64), [[] for _ in queries]
             for name in names[dims]:
                 with store.open_input_stream(f"{path}/{name}", compression=None) as file:
-                    counts, below = links_in(queries, matrix, pickle.load(file), similarity)
+                    counts, more = links_in(queries, matrix, pickle.load(file), similarity)
                 total += counts
-                for known, more in zip(lower, below, strict=True):
-                    known += more
-            yield pa.RecordBatch.from_arrays([pa.array(queries), pa.array(total), pa.array(lower, pa.list_(pa.array(queries).type))], ["id", "n_links", "lower"])
+                for known, new in zip(pairs, more, strict=True):
+                    known += new
+            found = pa.array(queries)
+            pair = pa.struct([("src", found.type), ("dst", found.type)])
+            listed = pa.array([[{"src": a, "dst": b} for a, b in p] for p in pairs], pa.list_(pair))
+            yield pa.RecordBatch.from_arrays([found, pa.array(total), listed], ["id", "n_links", "pairs"])
 
     tasks = max(vectors.sparkSession.sparkContext.defaultParallelism * 2, vectors.count() // QUERIES_PER_TASK)
-    return map_arrow(vectors.select("id", "vector").repartition(tasks), search, f"id {id_type}, n_links long, lower array<{id_type}>")
+    return map_arrow(vectors.select("id", "vector").repartition(tasks), search, f"id {id_type}, n_links long, pairs {pairs_type}")
 
 
 def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = SIMILARITY,
@@ -308,7 +318,7 @@ def near_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
     shards = max(shards, math.ceil(distinct.count() / VECTORS_PER_SHARD))
     graphs = build_graphs(distinct, folder, shards, similarity, recall)
     found = stored(search_graphs(distinct, graphs, folder, similarity), "vector-links")
-    groups = component_edges(found.select(F.col("id").alias("src"), F.explode("lower").alias("dst")), lambda df: stored(df, "groups"))
+    groups = component_edges(found.select(F.inline("pairs")), lambda df: stored(df, "groups"))
     classes = distinct.select("digest", "vector", "id", "copies").join(found.select("id", "n_links"), "id").join(
         groups.withColumnRenamed("node", "id"), "id", "left"
     ).select("digest", F.col("vector").alias("_vector"), (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

@@ -100,6 +100,13 @@ def test_the_beam_is_widened_for_vectors_outside_a_large_group(monkeypatch):
     assert vectors.audited_beam(graph, 0.95, 0.99) == 64
 
 
+def test_one_search_keeps_all_vectors_that_it_finds_together():
+    data = np.array([[1.0, 0.0], [1.0, 0.01], [1.0, 0.02]])
+    graph = vectors.SmallWorld(vectors.unit(data).astype(np.float32))
+    counts, pairs = vectors.links_in([12], data[2:], (graph, data, [10, 11, 12], np.ones(3, dtype=int), 16), 0.95)
+    assert counts == [2] and sorted(pairs[0]) == [(11, 10), (12, 10)]
+
+
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
