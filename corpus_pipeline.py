@@ -15,9 +15,17 @@ from rankwatch.llm import bpe, credentials, decontaminate, minhash, quality
 from rankwatch.llm.common import match_keys, read, stored
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """The documents whose id is not listed."""
-    return match_keys(docs, stored(ids.where(F.col("doc_id").isNotNull()).distinct(), name), "doc_id", "left_anti")
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own each, as ids may be missing or repeated."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The numbered documents that are not listed, without their numbers."""
+    return match_keys(docs, stored(rows.select(ROW), name), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +35,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    copies = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return without(docs, copies, "copies")
+    """One document of each group of near copies, the first one."""
+    docs = numbered(docs)
+    return without(docs, minhash.near_duplicates(docs, ROW).where(~F.col("kept")), "copies")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    found = decontaminate.contamination(docs, read(spark, sf_dir, "benchmark"))
-    return without(docs, found.where("contaminated").select("doc_id"), "contaminated")
+    docs = numbered(docs)
+    found = decontaminate.contamination(docs, read(spark, sf_dir, "benchmark"), id_col=ROW)
+    return without(docs, found.where("contaminated"), "contaminated")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

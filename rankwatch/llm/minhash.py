@@ -127,13 +127,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` percent or more.
 
     Columns: the id, ``n_shingles``, ``component_id`` (smallest id of the group, reached over
-    any number of links) and ``kept``, true for that document. Null and empty texts have no
-    shingles and stand alone. Rows that repeat an id are one document; rows without an id
-    take part, but are not kept while their group has a row with one.
+    any number of links) and ``kept``, true for one row with that id. Null and empty texts
+    have no shingles and stand alone. Rows that repeat an id or have none are documents of
+    their own; a row without an id is not kept while its group has a row with one.
     """
-    rows = pick(documents, id=id_col, text=text_col)
+    named = stored(pick(documents, id=id_col, text=text_col).withColumn("row", F.monotonically_increasing_id()), "texts")
+    rows = named.select(F.col("row").alias("id"), "text")
     signed = stored(signatures(rows, words), "signatures")
-    classes = signed.where(F.col("digest").isNotNull() & F.col("id").isNotNull()).groupBy("digest").agg(
+    classes = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(
         F.min(F.struct("id", "n_shingles", "bands")).alias("one")
     ).select("digest", "one.*")
     classes = stored(classes, "distinct-sets")
@@ -141,7 +142,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     members = stored(members.join(crowded, "bucket"), "buckets")
 
-    sets = stored(full_sets(rows, stored(members.select(F.col("node").alias("id")).distinct(), "candidates"), words).dropDuplicates(["id"]), "sets")
+    sets = stored(full_sets(rows, stored(members.select(F.col("node").alias("id")).distinct(), "candidates"), words), "sets")
     ratio = lambda n, m: 100 * F.least(n, m) >= similarity * F.greatest(n, m)
     apart = lambda a, b: (F.col(a) != F.col(b)) & ratio(F.col("n"), F.col("m"))
 
@@ -169,11 +170,18 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     groups = joined(groups, pairs, sets, similarity)
 
     by_set = classes.select("digest", F.col("id").alias("node")).join(groups, "node", "left").select(
-        "digest", F.coalesce("component", "node").alias("component_id")
+        "digest", F.coalesce("component", "node").alias("group")
+    )
+    found = stored(signed.drop("bands").withColumnRenamed("id", "row").join(by_set, "digest", "left").select(
+        "row", "n_shingles", F.coalesce("group", "row").alias("group"),
+    ).join(named.select("row", "id"), "row"), "grouped")
+    first = stored(found.groupBy("group").agg(
+        F.count(F.lit(1)).alias("size"), F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"),
+    ).where("size > 1").select("group", "first"), "first-of-groups")
+    return match_keys(found, first, "group", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (F.coalesce("first.row", "row") == F.col("row")).alias("kept"),
     )
-    return signed.drop("bands").join(by_set, "digest", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-    ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

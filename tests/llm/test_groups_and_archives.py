@@ -13,6 +13,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rankwatch.llm import minhash, vectors, warc
 from rankwatch.llm.common import new_folder
 
@@ -66,6 +67,19 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, width):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_documents_with_missing_and_repeated_ids_are_judged_one_by_one(spark, tmp_path):
+    passage, story = " ".join(f"p{i}" for i in range(20)), " ".join(f"s{i}" for i in range(60))
+    rows = [(None, story), (None, story + " end"), (7, passage), (7, "clean words"), (7, "clean words"), (None, passage + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = minhash.near_duplicates(docs, words=2).collect()
+    assert sorted(r["kept"] for r in found if r["n_shingles"] > 50) == [False, True]
+    assert sorted(r["kept"] for r in found if r["n_shingles"] == 1) == [False, True]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path))
+    left = corpus_pipeline.drop_benchmark_text(spark, single, str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == [(7, "clean words"), (None, story)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
