@@ -72,9 +72,12 @@ class KeyedTable:
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite the ``column`` partitions present in ``df``, leaving the others."""
+    """Overwrite the ``column`` partitions present in ``df``, leaving the others.
+
+    Each has few files, and a large one is still divided among several tasks.
+    """
     (
-        df.repartition(column).write.mode("overwrite")
+        df.hint("rebalance", column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column).parquet(path)
     )

@@ -10,7 +10,7 @@ from rankwatch.plans.loads import daily_load
 from rankwatch.plans.reference_sql import reference_sql
 from rankwatch.sources.landing import lookups_landing, pages_landing
 from rankwatch.sources.tables import Tables
-from rankwatch.streaming import incremental, monitors
+from rankwatch.streaming import incremental, monitors, sinks
 from tests.compare import assert_same, duck
 
 
@@ -108,3 +108,14 @@ def test_page_dedup_and_current_stats_resume_after_a_stop(spark, small_dir):
         stats = monitors.video_stats_current(spark, lookups, f"{root}/stats", f"{root}/ck2")
     assert_same(dedup, con, reference_sql("stream_page_dedup"))
     assert_same(stats, con, reference_sql("video_stats_current"))
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        sinks.replace_partitions(spark.range(0, 100_000, 1, 8).selectExpr("uuid() AS value", "1 AS day"), str(tmp_path / "days"), "day")
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "days" / "day=1").glob("*.parquet"))) > 1
