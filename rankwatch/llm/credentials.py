@@ -45,6 +45,8 @@ TEXT_CORRELATION = 0.35
 def randomness(string: Column) -> Column:
     """Combined score of the three tests; higher means more random than written text."""
     body = F.regexp_replace(string, "=+$", "")
+    # Strings of a single character or of padding only have nothing to test.
+    body = F.when(F.char_length(body) > 1, body)
     n = F.char_length(body).cast("double")
     size = F.when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(body.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
     deviation = F.when(size == 16, TEXT_DEVIATION[16]).when(size == 32, TEXT_DEVIATION[32]).otherwise(TEXT_DEVIATION[64])
@@ -64,13 +66,16 @@ def randomness(string: Column) -> Column:
     runs_score = (changes - (n - 1) * TEXT_CHANGES) / F.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
 
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + (c - mean) * (c - mean))
-    lagged = F.aggregate(
-        F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean)),
+    # Sums without the mean inside, which would be computed anew for every character.
+    total = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c)
+    spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c * c) - total * total / n
+    products = F.aggregate(
+        F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * b),
         F.lit(0.0), lambda a, c: a + c,
     )
-    serial_score = (TEXT_CORRELATION - F.abs(F.when(spread > 0, lagged / spread).otherwise(1.0))) * F.sqrt(n)
+    ends = F.ascii(body) + F.ascii(F.right(body, F.lit(1)))
+    lagged = products - total / n * (2 * total - ends) + (n - 1) * (total / n) * (total / n)
+    serial_score = (TEXT_CORRELATION - F.abs(F.when(spread > 1e-3, lagged / spread).otherwise(1.0))) * F.sqrt(n)
     return (chi_score + runs_score + serial_score) / math.sqrt(3)
 
 
@@ -78,17 +83,12 @@ def length_class(string: Column) -> Column:
     return F.floor(F.log2(F.char_length(string))).cast("int")
 
 
-def candidate(string: Column) -> Column:
-    """Strings worth testing mix letters and digits."""
-    return string.rlike("[0-9]") & string.rlike("[A-Za-z]")
-
-
 def random_cutoffs(documents: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[int, float]:
     """Lowest score that counts as random, per length class, from all strings of the corpus.
 
     Scores are counted in steps, so the result is a few rows whatever the input.
     """
-    strings = pick(documents, text=text_col).select(F.explode(F.filter(matches(F.col("text"), RANDOM), candidate)).alias("string"))
+    strings = pick(documents, text=text_col).select(F.explode(matches(F.col("text"), RANDOM)).alias("string"))
     scored = strings.select(
         length_class(F.col("string")).alias("length"),
         F.least(F.greatest(F.floor(randomness(F.col("string")) / SCORE_STEP), F.lit(-40)), F.lit(160)).alias("bin"),
@@ -108,8 +108,8 @@ def random_cutoffs(documents: DataFrame, text_col: str = "text", false_share: fl
 def with_secrets(documents: DataFrame, cutoffs: dict[int, float], text_col: str = "text", to: str = "secrets") -> DataFrame:
     """Add the array of secret spans (``kind``, ``start``, ``end``) by start and kind.
 
-    A null or empty text has none. Strings that a known form covers at least partly are
-    not reported again as random.
+    A null or empty text has none. Strings that a known form covers whole are not
+    reported again as random.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = documents.withColumns({
@@ -117,7 +117,7 @@ def with_secrets(documents: DataFrame, cutoffs: dict[int, float], text_col: str
     })
     found = found.withColumns({
         "_values": F.when(F.size("_assign") > 0, matches(text, ASSIGN, 2)).otherwise(F.expr("cast(array() as array<string>)")),
-        "_valid": F.transform("_random", lambda s: F.when(candidate(s), randomness(s) >= cutoff_of(s, cutoffs)).otherwise(False)),
+        "_valid": F.transform("_random", lambda s: F.coalesce(randomness(s) >= cutoff_of(s, cutoffs), F.lit(False))),
     })
     yes = lambda column: F.transform(column, lambda _: F.lit(True))
     known = F.concat(
@@ -127,7 +127,7 @@ def with_secrets(documents: DataFrame, cutoffs: dict[int, float], text_col: str
     )
     odd = F.when(F.exists("_valid", lambda v: v), located("random", F.col("_random"), between(text, RANDOM, F.col("_random")), F.col("_valid")))
     found = found.withColumns({"_known": known, "_odd": F.coalesce(odd, F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)"))})
-    new = F.filter("_odd", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    new = F.filter("_odd", lambda r: ~F.exists("_known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     return found.withColumn(to, ordered(F.concat("_known", new), KINDS)).drop(
         "_assign", "_access", "_hex", "_random", "_values", "_valid", "_known", "_odd"
     )
