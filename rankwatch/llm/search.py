@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ COLUMNS = 16
 CERTAINTY = 2.1
 # Bytes of vectors, and of queries, that one task holds at once.
 HELD_BYTES = 32 << 20
-QUERY_BLOCK = 64
+# Pairs of a query and a vector that are compared at once.
+PAIRS = 1 << 18
+# Share of pairs below which they are followed one by one.
+FEW = 0.05
 
 
 @cache
@@ -67,52 +71,58 @@ class ColumnBlocks:
 
     def __init__(self, vectors: np.ndarray):
         # One scale for all vectors, so that squares stay in range; it changes no order.
-        self.scale = np.abs(vectors).max(initial=0) or 1.0
-        self.vectors = vectors
-        turned = ((vectors / self.scale) @ rotation(vectors.shape[1])).astype(np.float32)
-        self.ends = [*range(COLUMNS, turned.shape[1], COLUMNS), turned.shape[1]]
-        self.blocks = [np.ascontiguousarray(turned[:, max(0, end - COLUMNS) if end % COLUMNS == 0 else end - end % COLUMNS:end]) for end in self.ends]
+        self.vectors, self.width = vectors, vectors.shape[1]
+        self.turned = ((vectors / (np.abs(vectors).max(initial=0) or 1.0)) @ rotation(self.width)).astype(np.float32)
+        self.columns = [slice(start, min(start + COLUMNS, self.width)) for start in range(0, self.width, COLUMNS)]
+        self.blocks = [np.ascontiguousarray(self.turned[:, c]) for c in self.columns]
         self.sizes = np.cumsum([(b * b).sum(axis=1) for b in self.blocks], axis=0)
 
-    def survivors(self, query: np.ndarray, products: np.ndarray, keep: int) -> np.ndarray:
-        """Numbers of the vectors that may be among the ``keep`` nearest of a rotated query.
-
-        ``products`` are the inner products over the first block.
-        """
-        n, width = len(products), self.ends[-1]
+    def survivors(self, queries: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of numbers of a rotated query and a vector that may be among its ``keep`` nearest."""
+        n = len(self.vectors)
+        products = queries[:, self.columns[0]] @ self.blocks[0].T
         if n <= keep:
-            return np.arange(n)
+            return np.nonzero(np.ones(products.shape, dtype=bool))
         # The vectors that look best so far give a bound that the nearest must reach.
-        leading = np.argpartition(-products, keep)[:keep]
-        parts = np.split(query, self.ends[:-1])
-        least = sum(b[leading] @ q for b, q in zip(self.blocks, parts, strict=True)).min()
-        size = np.cumsum([q @ q for q in parts])
-        slack = 1e-5 * math.sqrt(size[-1] * self.sizes[-1].max())
-        within = size[-1] + self.sizes[-1] - 2 * (least - slack)
-        alive = np.arange(n)
-        for i, end in enumerate(self.ends):
-            if i:
-                products = products + self.blocks[i][alive] @ parts[i]
-            so_far = size[i] + self.sizes[i][alive] - 2 * products
-            doubt = (1 + CERTAINTY / math.sqrt(end)) ** 2 if end < width else 1.0
-            near = so_far * (width / end) <= doubt * within[alive]
-            alive, products = alive[near], products[near]
-        return np.union1d(alive, leading)
-
-    def nearest(self, queries: np.ndarray, keep: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per query the numbers of its nearest vectors and their exact inner products, best first."""
+        leading = np.argpartition(-products, keep, axis=1)[:, :keep]
+        least = np.einsum("qd,qkd->qk", queries, self.turned[leading]).min(axis=1)
+        size = np.cumsum([(queries[:, c] ** 2).sum(axis=1) for c in self.columns], axis=0)
+        slack = 1e-5 * np.sqrt(size[-1] * self.sizes[-1].max())
+        within = (size[-1] - 2 * (least - slack))[:, None] + self.sizes[-1]
+        doubt = lambda c: self.width / c.stop / ((1 + CERTAINTY / math.sqrt(c.stop)) ** 2 if c.stop < self.width else 1.0)
+
+        # While most pairs are left, whole blocks are multiplied; then the remaining pairs alone.
+        alive = np.ones(products.shape, dtype=bool)
+        for at, c in enumerate(self.columns):
+            if at:
+                products += queries[:, c] @ self.blocks[at].T
+            alive &= (size[at][:, None] + self.sizes[at] - 2 * products) * doubt(c) <= within
+            if alive.mean() < FEW:
+                break
+        query, vector = np.nonzero(alive)
+        products, within = products[query, vector], within[query, vector]
+        for at, c in list(enumerate(self.columns))[at + 1:]:
+            products = products + np.einsum("nd,nd->n", queries[query, c], self.blocks[at][vector])
+            near = (size[at][query] + self.sizes[at][vector] - 2 * products) * doubt(c) <= within
+            query, vector, products, within = query[near], vector[near], products[near], within[near]
+        both = np.union1d(query * n + vector, (np.arange(len(queries))[:, None] * n + leading).ravel())
+        return both // n, both % n
+
+    def nearest(self, queries: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the queries and of their ``keep`` nearest vectors, best first, and the exact inner products."""
         turned = queries / np.maximum(np.abs(queries).max(axis=1, keepdims=True), np.finfo(float).tiny)
-        turned = (turned @ rotation(queries.shape[1])).astype(np.float32)
+        turned = (turned @ rotation(self.width)).astype(np.float32)
+        step = max(1, PAIRS // len(self.vectors))
         found = []
-        for start in range(0, len(queries), QUERY_BLOCK):
-            block = turned[start:start + QUERY_BLOCK]
-            first = block[:, :self.ends[0]] @ self.blocks[0].T
-            for query, rotated, products in zip(queries[start:start + QUERY_BLOCK], block, first, strict=True):
-                rows = self.survivors(rotated, products, keep)
-                score = (self.vectors[rows] * query).sum(axis=1) + 0.0
-                best = np.argsort(-score, kind="stable")[:keep]
-                found.append((rows[best], score[best]))
-        return found
+        for start in range(0, len(queries), step):
+            query, vector = self.survivors(turned[start:start + step], keep)
+            query += start
+            score = (self.vectors[vector] * queries[query]).sum(axis=1) + 0.0
+            order = np.lexsort((vector, -score, query))
+            query, vector, score = query[order], vector[order], score[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < keep
+            found.append((query[best], vector[best], score[best]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
@@ -201,17 +211,19 @@ def searched(index: DataFrame, looks: DataFrame, keep: int) -> DataFrame:
     queries = dealt(looks, F.col("blocks"), "parts", "block", "part").select(*keys, "digest", "vector").repartition(tasks, *keys)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        digests, hits = [], []
-        if left.num_rows and right.num_rows:
-            ids = left.column("ids").to_pylist()
-            # By smallest id, so that equal scores come in that order.
-            order = sorted(range(len(ids)), key=lambda i: ids[i][0])
-            found = ColumnBlocks(matrix(left.column("vector"))[order]).nearest(matrix(right.column("vector")), keep)
-            digests = right.column("digest").to_pylist()
-            hits = [sorted((-s, i) for row, s in zip(rows.tolist(), score.tolist(), strict=True) for i in ids[order[row]])[:keep] for rows, score in found]
-        kind = left.schema.field("ids").type.value_type
-        listed = pa.array([[{"down": s, "id": i} for s, i in h] for h in hits], pa.list_(pa.struct([("down", pa.float64()), ("id", kind)])))
-        return pa.table({"digest": pa.array(digests, pa.string()), "hits": listed})
+        kind = left.schema.field("ids").type
+        hit = pa.struct([("down", pa.float64()), ("id", kind.value_type)])
+        if not left.num_rows or not right.num_rows:
+            return pa.table({"digest": pa.array([], pa.string()), "hits": pa.array([], pa.list_(hit))})
+        # By smallest id, so that equal scores come in that order.
+        ids = left.column("ids").combine_chunks()
+        order = pc.sort_indices(pc.list_element(ids, 0))
+        query, vector, score = ColumnBlocks(matrix(left.column("vector").take(order))).nearest(matrix(right.column("vector")), keep)
+        found = ids.take(order.take(pa.array(vector)))
+        copies = pc.list_value_length(found).to_numpy()
+        ends = np.cumsum(np.bincount(query, copies, right.num_rows)).astype(np.int32)
+        hits = pa.StructArray.from_arrays([pa.array(np.repeat(-score, copies)), found.flatten()], fields=list(hit))
+        return pa.table({"digest": right.column("digest"), "hits": pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), hits)})
 
     return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, f"digest string, hits array<struct<down:double,id:{id_type}>>")
 

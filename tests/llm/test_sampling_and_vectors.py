@@ -132,9 +132,9 @@ def test_abandoned_vectors_are_rarely_near():
     vectors = random.standard_normal((5000, 96)) * random.uniform(0.5, 2, (5000, 1))
     queries = random.standard_normal((40, 96))
     blocks = search.ColumnBlocks(vectors)
-    found = blocks.nearest(queries, 10)
+    query, vector, _ = blocks.nearest(queries, 10)
     wanted = np.argsort(-(queries @ vectors.T), axis=1)[:, :10]
-    assert np.mean([len(np.intersect1d(w, rows)) / 10 for w, (rows, _) in zip(wanted, found, strict=True)]) >= 0.97
+    assert np.mean([len(np.intersect1d(w, vector[query == q])) / 10 for q, w in enumerate(wanted)]) >= 0.97
 
 
 # Clustering.
