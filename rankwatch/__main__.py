@@ -3,19 +3,24 @@
 Without ``--out`` the first rows are shown; with it the result is written as Parquet.
 ``python -m rankwatch --list`` prints the job names.
 
-With ``--warehouse PATH`` the jobs ``daily_load`` and ``replay_archive`` work on a lasting
-warehouse, and ``--from`` and ``--to`` choose the days. A replay reads the warehouse's own
-archive and needs no tables folder.
+With ``--warehouse PATH`` the jobs ``daily_load``, ``replay_archive`` and ``catch_up_warehouse``
+work on a lasting warehouse. ``--from`` and ``--to`` choose the days of the first two; a replay
+reads the warehouse's own archive and needs no tables folder. ``catch_up_warehouse`` loads all
+days that the warehouse lacks, or exactly those named with ``--dates``.
 """
 
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from rankwatch.jobs import all_jobs
 from rankwatch.plans.loads import load_days, replay_days
+from rankwatch.plans.upkeep import catch_up_days
 from rankwatch.session import build_session
 
+LASTING = ("daily_load", "replay_archive", "catch_up_warehouse")
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="rankwatch")
@@ -28,13 +33,16 @@ def main(argv=None) -> None:
     parser.add_argument("--warehouse")
     parser.add_argument("--from", dest="first_day", metavar="YYYY-MM-DD")
     parser.add_argument("--to", dest="last_day", metavar="YYYY-MM-DD")
+    parser.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return
-    if args.warehouse and args.job not in ("daily_load", "replay_archive"):
-        parser.error("--warehouse goes with daily_load or replay_archive")
+    if args.warehouse and args.job not in LASTING:
+        parser.error(f"--warehouse goes with {', '.join(LASTING)}")
+    if args.dates and not (args.warehouse and args.job == "catch_up_warehouse"):
+        parser.error("--dates goes with catch_up_warehouse and --warehouse")
     if (args.first_day or args.last_day) and not args.warehouse:
         parser.error("--from and --to need --warehouse")
     if not args.tables_dir and not (args.warehouse and args.job == "replay_archive"):
@@ -44,6 +52,8 @@ def main(argv=None) -> None:
         df = jobs[args.job](spark, args.tables_dir)
     elif args.job == "daily_load":
         df = load_days(spark, args.tables_dir, args.warehouse, args.first_day, args.last_day).facts
+    elif args.job == "catch_up_warehouse":
+        df = catch_up_days(spark, args.tables_dir, args.warehouse, args.dates).facts
     else:
         df = replay_days(spark, args.warehouse, args.first_day, args.last_day).facts
     if args.out:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PLAN_MODULES = (
     "snapshots", "trends", "channels", "profiles", "landing", "quality",
-    "loads", "approx", "graph", "models", "streams", "operators",
+    "loads", "upkeep", "coverage", "approx", "graph", "models", "streams", "operators",
 )
 
 

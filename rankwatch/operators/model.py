@@ -15,6 +15,7 @@ unused channels, which a rerun ignores because it inserts only absent ids.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from rankwatch.operators.quality import (
     raise_on_violations,
 )
 from rankwatch.operators.facts import FINGERPRINT_COLS, row_fingerprint
-from rankwatch.schemas import CHANNEL_COLS, CHANNELS_DDL, FACT_COLS, VIDEOS_DDL
+from rankwatch.schemas import CHANNEL_COLS, CHANNELS_DDL, FACT_COLS, RAW_DDL, VIDEOS_DDL
 from rankwatch.sources import archive
 
 
@@ -80,6 +81,19 @@ class Warehouse:
     def videos(self) -> DataFrame:
         return self.spark.read.schema(VIDEOS_DDL).parquet(self.videos_path).select(*FACT_COLS)
 
+    def archived_hits(self) -> DataFrame:
+        """Raw hits of the warehouse's own archive; none if nothing was archived yet."""
+        try:
+            return archive.read_archive(self.spark, self.archive_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], RAW_DDL)
+
+    def loaded_dates(self) -> set:
+        """Dates that have fact rows."""
+        return {r[0] for r in self.videos().select("date_extract").distinct().collect()}
+
     def fact_view(self) -> DataFrame:
         """Fact rows with their stored whole-row fingerprint, for reports."""
         return self.spark.read.schema(STORED_DDL).parquet(self.videos_path).select(*FACT_COLS, *FINGERPRINT_COLS)
@@ -178,10 +192,12 @@ class Warehouse:
         )
 
     def load_staged(self, staged: DataFrame, dates: list, raw_hits: DataFrame | None = None,
-                    mode: str = "replace") -> DataFrame:
+                    mode: str = "replace", archived_dates: list | None = None) -> DataFrame:
         """Validate, then archive ``raw_hits`` (if given), insert new channels and
         write the staged rows to the fact table.
 
+        The archive is replaced for ``archived_dates``, by default all ``dates``.
+
         ``mode="replace"`` (the default) replaces ``dates``, so loading a day twice
         changes nothing; ``mode="append"`` adds the rows, so a second load of the
         same day doubles it. ``staged`` must be materialised by the caller (it is
@@ -193,7 +209,8 @@ class Warehouse:
         facts = staged.select(*FACT_COLS)
         self.validate(facts, new)
         if raw_hits is not None:
-            self.archive(raw_hits, dates if mode == "replace" else ())
+            replaced = dates if archived_dates is None else archived_dates
+            self.archive(raw_hits, replaced if mode == "replace" else ())
         self.append_channels(new)
         if mode == "append":
             self.append_facts(facts)

@@ -1,19 +1,14 @@
 WITH f AS (SELECT DISTINCT * FROM videos),
 above AS (
-  SELECT query, region, date_extract, rank,
-         arg_min(video_id, video_id) AS video_id
-  FROM f GROUP BY query, region, date_extract, rank
-),
-above_row AS (
-  SELECT a.query, a.region, a.date_extract, a.rank, a.video_id,
-         min(f.view_count) AS view_count, min(f.time_published) AS time_published
-  FROM above a JOIN f USING (query, region, date_extract, rank, video_id)
-  GROUP BY a.query, a.region, a.date_extract, a.rank, a.video_id
+  SELECT * FROM f
+  QUALIFY row_number() OVER (
+    PARTITION BY query, region, date_extract, rank ORDER BY video_id, view_count DESC NULLS LAST, time_published DESC NULLS LAST
+  ) = 1
 )
 SELECT f.query, f.region, f.date_extract, f.rank, f.video_id,
        a.video_id AS above_video_id,
        f.view_count - a.view_count AS view_diff,
        f.time_published > a.time_published AS is_newer
-FROM f LEFT JOIN above_row a
+FROM f LEFT JOIN above a
   ON a.query = f.query AND a.region = f.region AND a.date_extract = f.date_extract
  AND a.rank = f.rank - 1

@@ -4,9 +4,9 @@
 * ``replay_archive``: archived raw hits -> the same cleaning and business load.
 * ``raw_extract_load``: landed hits straight into a relational raw table.
 
-Intermediate results that several steps read (raw hits, staging rows) are
-checkpointed into the shared folder: the lineage is cut, and an executor lost
-mid-load costs a retried task, not a recomputation of the whole extraction.
+Intermediate results that several steps read (raw hits, staging rows) are written to
+staging tables in the shared folder, which go when the load ends: the lineage is cut, and
+an executor lost mid-load costs a retried task, not a recomputation of the whole extraction.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from rankwatch.operators.extract import (
 )
 from rankwatch.operators.model import Warehouse
 from rankwatch.operators.quality import null_counts, raise_on_violations
+from rankwatch.operators.staging import Staging
 from rankwatch.schemas import FACT_COLS, SNAPSHOT
 from rankwatch.session import run_dir, shared_dir
 from rankwatch.sources import archive, database
@@ -78,18 +79,18 @@ def daily_load(warehouse: Warehouse, pages: DataFrame, details: DataFrame,
     """Load every landed snapshot date: archive raw hits, insert channels, replace
     (or, with ``mode="append"``, add to) the fact dates, and report missing lookups."""
     dates = landed_dates(pages)
-    raw = extract_hits(pages, details, max_pages).checkpoint(eager=True)
-    staged = clean_rank(raw).checkpoint(eager=True)
-    facts = warehouse.load_staged(staged, dates, raw_hits=raw, mode=mode)
-    missing = warehouse.report_missing_lookups(without_lookups(raw, details), dates)
+    with Staging(warehouse.spark) as staging:
+        raw = staging.raw_hits(extract_hits(pages, details, max_pages))
+        facts = warehouse.load_staged(staging.ranked(clean_rank(raw)), dates, raw_hits=raw, mode=mode)
+        missing = warehouse.report_missing_lookups(without_lookups(raw, details), dates)
     return LoadResult(facts, dates, missing)
 
 
 def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "replace") -> LoadResult:
     """Reload archived raw hits through the same cleaning, ranking and business load."""
     dates = landed_dates(raw_hits)
-    staged = clean_rank(raw_hits).checkpoint(eager=True)
-    facts = warehouse.load_staged(staged, dates, mode=mode)
+    with Staging(warehouse.spark) as staging:
+        facts = warehouse.load_staged(staging.ranked(clean_rank(raw_hits)), dates, mode=mode)
     return LoadResult(facts, dates)
 
 
@@ -161,7 +162,7 @@ def replay_days(spark: SparkSession, warehouse_dir: str,
     """Reload the days of the range from the warehouse's own archive."""
     shared_dir(spark)
     warehouse = Warehouse(spark, warehouse_dir).create()
-    return replay_archive(warehouse, between(archive.read_archive(spark, warehouse.archive_path), first_day, last_day))
+    return replay_archive(warehouse, between(warehouse.archived_hits(), first_day, last_day))
 
 
 # Jobs over a tables folder. Jobs that write start a fresh warehouse under the

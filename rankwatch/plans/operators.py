@@ -10,8 +10,9 @@ from rankwatch.functions.columns import cast_counts, publish_time, zero_fill_cou
 from rankwatch.operators.clean import clean_rank, drop_missing_keys, keep_first_hit
 from rankwatch.operators.extract import earliest_lookups, explode_hits, extract_hits, used_pages
 from rankwatch.operators.quality import null_counts
+from rankwatch.operators.staging import Staging
 from rankwatch.schemas import FACT_COLS, RAW_COLS, SNAPSHOT
-from rankwatch.session import run_dir
+from rankwatch.session import run_dir, shared_dir
 from rankwatch.sources import archive
 from rankwatch.sources.tables import Tables
 
@@ -87,10 +88,13 @@ def project_video_fact_job(spark, tables_dir: str) -> DataFrame:
 
 
 def load_staging_job(spark, tables_dir: str) -> DataFrame:
-    """Cleaned, ranked staging rows written as a private table and read back."""
-    path = run_dir(spark, "staging")
-    clean_rank(Tables(spark, tables_dir).raw_hits).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Cleaned, ranked staging rows, written to a staging table and read back from it.
+
+    The table is gone when the job returns; the rows stay as a checkpoint.
+    """
+    shared_dir(spark)
+    with Staging(spark) as staging:
+        return staging.ranked(clean_rank(Tables(spark, tables_dir).raw_hits)).checkpoint(eager=True)
 
 
 def distinct_channels_job(spark, tables_dir: str) -> DataFrame:

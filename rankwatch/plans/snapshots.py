@@ -55,12 +55,15 @@ def video_age_at_extract(videos: DataFrame) -> DataFrame:
 def adjacent_rank_comparison(videos: DataFrame) -> DataFrame:
     """Each fact row against the row ranked just above it (rank - 1) in its snapshot.
 
-    One window ordered by (rank, video_id) finds, for the first row of every rank,
+    Of several rows with one rank, the first by video id, then most views, then latest
+    publish time counts. One window in that order finds, for the first row of every rank,
     the first row of the previous rank, and spreads it over the rank's other rows;
     both steps share one exchange and one sort.
     """
     rows = fact_rows(videos, [*K, "rank", "video_id", "view_count", "time_published"])
-    order = Window.partitionBy(*K).orderBy("rank", "video_id", "view_count", "time_published")
+    order = Window.partitionBy(*K).orderBy(
+        "rank", "video_id", F.desc_nulls_last("view_count"), F.desc_nulls_last("time_published")
+    )
     head = F.struct("rank", "video_id", "view_count", "time_published")
     is_first = F.coalesce(F.lag("rank").over(order) != F.col("rank"), F.lit(True))
     rows = rows.withColumn("_first", F.when(is_first, head))

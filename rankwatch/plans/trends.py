@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankwatch.functions.columns import week_start
 from rankwatch.functions.stats import pearson
+from rankwatch.operators.clean import clean_rank
 from rankwatch.operators.facts import snapshot_videos
 from rankwatch.schemas import SEARCH, SNAPSHOT
 from rankwatch.sources.tables import Tables
@@ -284,6 +285,76 @@ def new_channels_in_top_n(videos: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def views_rank_lead_lag(videos: DataFrame) -> DataFrame:
+    """Whether views grow before a video rises in a search, or after.
+
+    A case is a video seen with views on three calendar days in a row. ``views_first`` relates
+    its growth in views up to the middle day to its gain in rank from then on, ``rank_first``
+    the gain up to the middle day to the growth from then on. Days that are not adjacent, and
+    rows with an empty video id, form no cases; a search without cases has ``n`` 0.
+    """
+    history = videos.select(*K, "video_id", "rank", "view_count").where("video_id != ''").repartition(*S, "video_id")
+    days = history.groupBy(*K, "video_id").agg(F.min("rank").alias("rank"), F.max(F.when(F.col("view_count") >= 0, F.col("view_count"))).alias("views"))
+    w = Window.partitionBy(*S, "video_id").orderBy("date_extract")
+    day = F.struct("date_extract", "rank", F.log(1 + F.col("views").cast("double")).alias("size"))
+    around = days.where(F.col("views").isNotNull()).select(*S, day.alias("at"), F.lag(day).over(w).alias("before"), F.lead(day).over(w).alias("after"))
+    adjacent = (F.datediff("at.date_extract", "before.date_extract") == 1) & (F.datediff("after.date_extract", "at.date_extract") == 1)
+    growth = lambda a, b: F.col(f"{b}.size") - F.col(f"{a}.size")
+    gain = lambda a, b: (F.col(f"{a}.rank") - F.col(f"{b}.rank")).cast("double")
+    found = around.where(adjacent).groupBy(*S).agg(
+        F.count(F.lit(1)).alias("n"),
+        pearson(growth("before", "at"), gain("at", "after")).alias("views_first"),
+        pearson(gain("before", "at"), growth("at", "after")).alias("rank_first"),
+    )
+    return videos.select(*S).distinct().join(found, S, "left").select(*S, F.coalesce("n", F.lit(0)).alias("n"), "views_first", "rank_first")
+
+
+def views_rank_lead_lag_job(spark, tables_dir: str) -> DataFrame:
+    return views_rank_lead_lag(Tables(spark, tables_dir).videos)
+
+
+def best_publish_times(videos: DataFrame, top: int = 10) -> DataFrame:
+    """When the videos that reach a region's top were published: weekday (1 is Monday) and hour.
+
+    A video counts once per region, by its earliest publish time and its best rank in any search.
+    """
+    rows = videos.select("region", "video_id", "time_published", "rank").where("video_id != ''")
+    per_video = rows.groupBy("region", "video_id").agg(F.min("time_published").alias("at"), F.min("rank").alias("best"))
+    times = per_video.where(F.col("at").isNotNull()).groupBy("region", (F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour"))
+    counted = times.agg(F.count(F.lit(1)).alias("videos"), F.count_if(F.col("best") <= top).alias("top10_videos"), F.avg("best").alias("avg_best_rank"))
+    return counted.select("region", "weekday", "hour", "videos", "top10_videos", (F.col("top10_videos") / F.col("videos")).alias("top10_share"), "avg_best_rank")
+
+
+def best_publish_times_job(spark, tables_dir: str) -> DataFrame:
+    return best_publish_times(Tables(spark, tables_dir).videos)
+
+
+def time_to_top(raw_hits: DataFrame, top: int = 10) -> DataFrame:
+    """How many days after publication videos reach a search's top, by region.
+
+    Videos published before a search was first tracked are left out. Those that have not reached
+    the top yet count as waiting up to the search's last day, so ``share_reached`` is the
+    product-limit estimate of the share that reaches the top by that age.
+    """
+    ranked = clean_rank(raw_hits).select(*K, "video_id", "rank", "time_published").where("video_id != ''")
+    tracked = ranked.groupBy(*S).agg(F.min("date_extract").alias("first_day"), F.max("date_extract").alias("last_day"))
+    cases = ranked.groupBy(*S, "video_id").agg(
+        F.to_date(F.min("time_published")).alias("published"), F.min(F.when(F.col("rank") <= top, F.col("date_extract"))).alias("reached")
+    ).join(tracked, S).where(F.col("published") >= F.col("first_day"))
+    age = F.greatest(F.datediff(F.coalesce("reached", "last_day"), "published"), F.lit(0)).alias("age_days")
+    ages = cases.groupBy("region", age).agg(F.count(F.lit(1)).alias("cases"), F.count("reached").alias("reached"))
+    # One row per region and age, so these windows stay small.
+    by_age = Window.partitionBy("region").orderBy("age_days")
+    at_risk = F.sum("cases").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    risks = ages.withColumn("at_risk", at_risk).where(F.col("reached") > 0)
+    left = F.product(1 - F.col("reached") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return risks.select("region", "age_days", "at_risk", "reached", (1 - left).alias("share_reached"))
+
+
+def time_to_top10_job(spark, tables_dir: str) -> DataFrame:
+    return time_to_top(Tables(spark, tables_dir).raw_hits)
+
+
 def search_snapshot_gaps(videos: DataFrame) -> DataFrame:
     """Runs of calendar days without a snapshot between a search's first and last day.
 

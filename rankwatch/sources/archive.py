@@ -11,7 +11,9 @@ Rewriting a date replaces only that date's folder (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.schemas import RAW_COLS, RAW_DDL, SNAPSHOT
@@ -52,17 +54,16 @@ def _unprotect(c: str):
     return F.regexp_replace(F.col(c), r"^\\(\\+N)$", "$1")
 
 
-def write_archive(raw_hits: DataFrame, path: str, files_per_date: int = 8) -> None:
+def write_archive(raw_hits: DataFrame, path: str) -> None:
     """Write raw hits as ``<path>/date_extract=YYYY-MM-DD/*.csv``, replacing the dates written.
 
     Each snapshot lands in one file in ``pos`` order, so a reader without the
-    ``pos`` column still sees the search order. The searches of a date share at most
-    ``files_per_date`` files.
+    ``pos`` column still sees the search order. Tasks take ranges of dates and searches,
+    as many as the size of the rows needs, so a large date is written by several of them.
     """
-    file = F.pmod(F.xxhash64("query", "region"), F.lit(files_per_date))
     rows = raw_hits.select(*RAW_COLS).withColumns({c: _protect(c) for c in _TEXT_COLS})
     (
-        rows.repartition("date_extract", file)
+        rows.repartitionByRange("date_extract", "query", "region")
         .sortWithinPartitions("date_extract", "query", "region", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -109,10 +110,13 @@ def write_ten_column_files(raw_hits: DataFrame, path: str) -> None:
     snapshot, rows in search order, without position. The search and the day
     name the folders (``query=.../region=.../day=...``)."""
     ten = [c.split()[0] for c in TEN_COLUMN_DDL.split(", ")]
+    # Rows already in the order of the folders are written as they come. That takes folder
+    # columns that cannot be null; otherwise Spark sorts once more, by folder alone.
+    named = {c: F.coalesce(c, F.lit("")) for c in ("query", "region")}
     (
-        raw_hits.repartition(*SNAPSHOT)
-        .sortWithinPartitions("date_extract", "query", "region", "pos")
-        .select(*ten, "query", "region", F.col("date_extract").alias("day"))
+        raw_hits.repartition(*SNAPSHOT).withColumns(named).withColumn("day", F.col("date_extract"))
+        .sortWithinPartitions("query", "region", "day", "pos")
+        .select(*ten, "query", "region", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(header="true", quote='"', escape='"', lineSep="\n",
@@ -123,14 +127,15 @@ def write_ten_column_files(raw_hits: DataFrame, path: str) -> None:
 
 
 def read_ten_column_files(spark: SparkSession, path: str, query: str | None = None,
-                          region: str | None = None) -> DataFrame:
+                          region: str | None = None, dates=None, searches=None) -> DataFrame:
     """Read archives in the original ten-column layout, which carries no position.
 
     Each file is read whole (``multiLine`` never splits a file), ids taken straight
     on the scan increase with the row order inside a file, and numbering rows per
     file by that id restores the search order. Empty text and null cannot be told
     apart in that layout; both read as null. The search comes from the caller or,
-    for files written by ``write_ten_column_files``, from the folder names.
+    for files written by ``write_ten_column_files``, from the folder names; then ``dates``
+    and ``searches`` (pairs of query and region) choose the folders that are read.
     """
     from pyspark.sql import Window
 
@@ -140,7 +145,13 @@ def read_ten_column_files(spark: SparkSession, path: str, query: str | None = No
         spark.read.schema(schema)
         .options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST")
         .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+    if named and dates is not None:
+        df = df.where(F.col("day").isin(list(dates)))
+    if named and searches is not None:
+        df = df.where(reduce(Column.__or__, ((F.col("query") == q) & (F.col("region") == r) for q, r in searches), F.lit(False)))
+    df = (
+        df.withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     pos = F.row_number().over(Window.partitionBy("_file").orderBy("_seq"))

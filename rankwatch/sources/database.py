@@ -8,8 +8,15 @@ process and opened without a server, stands in for the real one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from rankwatch.session import ensure_worker_imports
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 DEFAULT_BATCH = 10_000
@@ -70,3 +77,77 @@ def count_rows(spark: SparkSession, url: str, table: str, properties: dict | Non
     """Row count computed by the database itself."""
     q = f"(SELECT COUNT(*) AS N FROM {table}) counted"
     return int(spark.read.jdbc(url, q, properties=_props(url, properties)).first()[0])
+
+
+# Replacing dates. Spark may run a task again after its rows were committed, so tasks write to a
+# table of the run, and one transaction moves the rows of one attempt of each task to the target.
+
+TASK_COLS = ("load_task", "load_attempt")
+
+
+def with_attempts(rows: DataFrame) -> DataFrame:
+    """Rows marked with the task that writes them and with its attempt."""
+    ensure_worker_imports(rows.sparkSession)
+
+    def mark(batches):
+        task = TaskContext.get()
+        for batch in batches:
+            numbers = [pa.array([n] * batch.num_rows, kind) for n, kind in ((task.partitionId(), pa.int32()), (task.taskAttemptId(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *numbers], [*batch.schema.names, *TASK_COLS])
+
+    return rows.mapInArrow(mark, StructType([*rows.schema, StructField(TASK_COLS[0], IntegerType()), StructField(TASK_COLS[1], LongType())]))
+
+
+def move_statements(source: str, target: str, columns: Iterable[str], dates: Iterable[date] = (), quote: str = '"') -> list[str]:
+    """SQL that deletes ``dates`` from the target and inserts the source's rows, one attempt per task."""
+    name = lambda column: f"{quote}{column}{quote}"
+    listed, (task, attempt) = ", ".join(map(name, columns)), map(name, TASK_COLS)
+    return [
+        *(f"DELETE FROM {target} WHERE {name('date_extract')} = CAST('{day.isoformat()}' AS DATE)" for day in dates),
+        f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {source} WHERE {attempt} IN (SELECT MIN({attempt}) FROM {source} GROUP BY {task})",
+    ]
+
+
+def connect(spark: SparkSession, url: str, properties: dict | None = None):
+    """A connection of Spark's driver process, with transactions that must be committed."""
+    jvm = spark.sparkContext._jvm
+    given = jvm.java.util.Properties()
+    for key, value in _props(url, properties).items():
+        given.setProperty(key, str(value))
+    connection = jvm.java.sql.DriverManager.getConnection(url, given)
+    connection.setAutoCommit(False)
+    return connection
+
+
+def publish_dates(facts: DataFrame, channels: DataFrame, dates: Iterable[date], url: str, properties: dict | None = None) -> None:
+    """Replace ``dates`` of the database's VIDEOS table and add the channels that its CHANNELS table lacks.
+
+    Both tables are created if absent, and change together or not at all.
+    """
+    spark = facts.sparkSession
+    for table, rows in (("CHANNELS", channels), ("VIDEOS", facts)):
+        write_table(rows.limit(0), url, table, properties=properties)
+    held = read_table(spark, url, "CHANNELS", properties).select("channel_id")
+    new = channels.join(facts.select("channel_id").distinct(), "channel_id", "left_semi").join(held, "channel_id", "left_anti")
+    run, connection = uuid.uuid4().hex[:12].upper(), connect(spark, url, properties)
+    written = []
+    try:
+        statement = connection.createStatement()
+        quote = connection.getMetaData().getIdentifierQuoteString().strip()
+        moves = []
+        for table, rows, replaced in (("CHANNELS", new, ()), ("VIDEOS", facts, dates)):
+            written.append(f"{table}_{run}")
+            write_table(with_attempts(rows), url, written[-1], properties=properties)
+            moves += move_statements(written[-1], table, rows.columns, replaced, quote)
+        for move in moves:
+            statement.executeUpdate(move)
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        for table in written:
+            if connection.getMetaData().getTables(None, None, table, None).next():
+                connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+        connection.commit()
+        connection.close()

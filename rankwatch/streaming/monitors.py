@@ -3,8 +3,8 @@ landings, lookup sessions and current video statistics.
 
 Each monitor is a streaming DataFrame plus a sink that keeps its final result
 correct across restarts: stateful aggregations run in update mode and upsert
-the changed keys into a keyed table; completion keeps state only for snapshots
-still open; lookup sessions recompute every date that received lookups.
+the changed keys into a keyed table; completion keeps the pages of open
+snapshots and a short record of completed ones; lookup sessions recompute every date that received lookups.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rankwatch.functions.columns import item_count, utc_date
 from rankwatch.schemas import SNAPSHOT
+from rankwatch.session import ensure_worker_imports
 from rankwatch.sources.landing import Landing
 from rankwatch.streaming.sinks import KeyedTable, replace_partitions, run_available
 
@@ -87,11 +88,11 @@ def chain_completion(pages: dict[int, tuple], max_pages: int = MAX_PAGES):
 
 
 def _complete(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known, before = {}, None
     if state.exists:
-        pages_, landed, last, _ = state.get
+        pages_, landed, last, open_ = state.get
         known = {p: (t, b) for p, t, b in zip(pages_, landed, last)}
-    else:
-        known = {}
+        before = None if open_ else dict(known)
     for pdf in batches:
         for page_no, t, is_last in zip(pdf["page_no"], pdf["landed_us"], pdf["is_last"]):
             page_no, t = int(page_no), int(t)
@@ -103,9 +104,13 @@ def _complete(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         state.update(([p for p, _ in items], [v[0] for v in items], [v[1] for v in items], True))
         return
     k, completed_at = result
-    # A completed snapshot needs no state. Should a stray copy complete it again
-    # later, the sink keeps the first completion.
-    state.remove()
+    # Of a completed snapshot only the first landings of its pages stay, as a copy that landed
+    # earlier but arrives later moves the time of completion.
+    chain = {page_no: known[page_no] for page_no in range(1, k + 1)}
+    unchanged = before == chain
+    state.update((list(chain), [v[0] for v in chain.values()], [v[1] for v in chain.values()], False))
+    if unchanged:
+        return
     yield pd.DataFrame({
         "query": [key[0]], "region": [key[1]], "date_extract": [key[2]],
         "pages": [k], "completed_us": [completed_at],
@@ -113,10 +118,11 @@ def _complete(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def snapshot_completions(pages: DataFrame) -> DataFrame:
-    """Streaming: one row per snapshot when its page chain completes.
+    """Streaming: one row per snapshot when its page chain completes, and again if a late copy
+    shows that it was complete earlier.
 
-    Open snapshots keep their pages (number, first landing, last-page flag) in
-    state until the chain completes; then the state is dropped.
+    Open snapshots keep their pages (number, first landing, last-page flag) in state,
+    completed ones the pages of their chain.
     """
     slim = pages.select(
         *K, "page_no", F.unix_micros("landed_at").alias("landed_us"),
@@ -130,9 +136,11 @@ def snapshot_completions(pages: DataFrame) -> DataFrame:
 
 def stream_snapshot_completion(spark: SparkSession, pages: Landing, out_path: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The completed snapshots in a keyed table; a later row of a snapshot replaces the earlier one."""
+    ensure_worker_imports(spark)
     table = KeyedTable(spark, out_path, COMPLETION_DDL, K, buckets=16)
     stream = snapshot_completions(pages.stream(spark, max_files_per_trigger))
-    run_available(stream.writeStream.outputMode("append").foreachBatch(lambda df, _: table.insert_new(df)), checkpoint)
+    run_available(stream.writeStream.outputMode("append").foreachBatch(lambda df, _: table.upsert(df)), checkpoint)
     return table.read()
 
 

@@ -4,11 +4,14 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from rankwatch.plans.channels import channel_title_versions, merge_title_history
 from rankwatch.plans.loads import load_days, replay_days
 from rankwatch.plans.models import attribute_importance_by_day
 from rankwatch.session import ensure_worker_imports
-from rankwatch.sources.archive import write_archive
+from rankwatch.sources.archive import read_archive, read_ten_column_files, write_archive, write_ten_column_files
 from rankwatch.sources.database import URL_SETTING, target_url
 from rankwatch.sources.tables import Tables
 from rankwatch.streaming.monitors import lookup_sessions_of
@@ -45,10 +48,42 @@ def test_daily_runs_build_one_warehouse_and_touch_only_their_day(spark, tmp_path
     assert spark.read.parquet(f"{warehouse}/videos").count() == 3
 
 
-def test_archive_has_few_files_per_date_in_search_order(spark, mid_dir, tmp_path):
-    write_archive(Tables(spark, mid_dir).raw_hits, str(tmp_path / "archive"), files_per_date=2)
-    folders = glob.glob(f"{tmp_path}/archive/date_extract=*")
-    assert folders and all(len(glob.glob(f"{f}/part-*.csv")) <= 2 for f in folders)
+def test_archive_divides_large_dates_and_keeps_snapshots_whole(spark, mid_dir, tmp_path):
+    raw = Tables(spark, mid_dir).raw_hits
+    folders = lambda name: {f: glob.glob(f"{f}/part-*.csv") for f in glob.glob(f"{tmp_path}/{name}/date_extract=*")}
+    write_archive(raw, str(tmp_path / "small"))
+    assert folders("small") and all(len(files) <= 2 for files in folders("small").values())
+    # One day with many searches, written with a small target size per task.
+    searches = spark.range(200).select(F.concat(F.lit("search "), "id").alias("query"))
+    day = raw.where(F.col("date_extract") == raw.agg(F.max("date_extract")).first()[0]).drop("query").crossJoin(searches)
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for setting in sizes:
+        spark.conf.set(setting, "32k")
+    try:
+        write_archive(day, str(tmp_path / "large"))
+    finally:
+        for setting in sizes:
+            spark.conf.unset(setting)
+    (files,) = folders("large").values()
+    assert len(files) > 3
+    written = read_archive(spark, str(tmp_path / "large")).groupBy("query", "region").agg(F.count_distinct(F.input_file_name()).alias("files"))
+    assert written.where("files > 1").isEmpty()
+
+
+def test_ten_column_files_keep_search_order_and_are_read_by_choice(spark, mid_dir, tmp_path):
+    raw, path = Tables(spark, mid_dir).raw_hits, str(tmp_path / "ten")
+    write_ten_column_files(raw, path)
+    back = read_ten_column_files(spark, path)
+    columns = ["query", "region", "date_extract", "pos", "video_id", "title", "channel_title"]
+    blank = {c: F.when(F.col(c) != "", F.col(c)) for c in ("video_id", "title", "channel_title")}
+    places = raw.withColumn("pos", F.row_number().over(Window.partitionBy("query", "region", "date_extract").orderBy("pos")))
+    assert back.select(columns).exceptAll(places.withColumns(blank).select(columns)).isEmpty() and back.count() == raw.count()
+
+    first = raw.orderBy("date_extract").first()
+    search = (first["query"], first["region"])
+    chosen = read_ten_column_files(spark, path, dates=[first["date_extract"]], searches=[search])
+    assert {tuple(r) for r in chosen.select("query", "region", "date_extract").distinct().collect()} == {(*search, first["date_extract"])}
+    assert len(chosen.inputFiles()) == 1 or "PartitionFilters: [" in chosen._jdf.queryExecution().executedPlan().toString()
 
 
 def test_late_day_splits_an_older_title_version(spark):

@@ -4,6 +4,8 @@ all rows, and filters and column pruning that reach the Parquet scan."""
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from rankwatch.jobs import all_jobs
 
@@ -13,9 +15,12 @@ EAGER = {"incremental_daily_load", "stream_page_dedup", "stream_snapshot_complet
          "lookup_sessions", "video_stats_current", "daily_load", "replay_archive", "replace_fact_days",
          "raw_extract_load", "publish_to_database", "export_archive_csv", "repair_doubled_loads",
          "quarantine_bad_values", "load_staging", "read_csv_snapshot", "top10_entry_model",
-         "channel_outrank_score", "query_clusters_shared_videos"}
+         "channel_outrank_score", "query_clusters_shared_videos", "search_budget_plan",
+         "catch_up_warehouse", "redact_removed_videos", "reset_tables", "staging_lifecycle"}
 # Whole-table totals: a one-row final aggregate after partial aggregation.
 GLOBAL_TOTALS = {"approx_heavy_channels", "audit_warehouse", "check_not_null", "title_term_lift"}
+# Compares each day with the one before, over one row per calendar day.
+OVER_DAYS = {"attribute_importance_by_day"}
 
 
 def plan_text(df):
@@ -23,14 +28,30 @@ def plan_text(df):
     return qe.executedPlan().toString() + "\n" + qe.optimizedPlan().toString()
 
 
+def unpartitioned_windows(plan):
+    """Windows that list nothing but an order after their expressions."""
+    after = re.findall(r"Window \[.*\], \[([^\[\]]*)\](?:, \[[^\[\]]*\])?$", plan, flags=re.M)
+    lone = re.findall(r"Window \[.* AS [^\[\]]*\], \[([^\[\]]*)\]$", plan, flags=re.M)
+    assert len(after) == len(re.findall(r"\bWindow \[", plan)), "a window that this pattern does not read"
+    return [spec for spec in lone if " ASC" in spec or " DESC" in spec]
+
+
+def test_window_without_partitioning_is_found(spark):
+    rows = spark.range(10).withColumn("x", F.col("id") % 3)
+    numbered = lambda window: plan_text(rows.select("x", F.row_number().over(window).alias("r")))
+    assert unpartitioned_windows(numbered(Window.orderBy("id")))
+    assert not unpartitioned_windows(numbered(Window.partitionBy("x").orderBy("id")))
+    assert not unpartitioned_windows(plan_text(rows.select(F.count("id").over(Window.partitionBy("x")).alias("r"))))
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - EAGER))
 def test_plan_shape(spark, small_dir, name):
     plan = plan_text(JOBS[name](spark, small_dir))
     for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    partition_specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
-    assert all(spec.strip() for spec in partition_specs), "window without partitioning"
-    if name not in GLOBAL_TOTALS:
+    if name not in OVER_DAYS:
+        assert not unpartitioned_windows(plan)
+    if name not in GLOBAL_TOTALS | OVER_DAYS:
         assert "SinglePartition" not in plan
 
 

@@ -11,6 +11,7 @@ from rankwatch.plans.reference_sql import reference_sql
 from rankwatch.sources.landing import lookups_landing, pages_landing
 from rankwatch.sources.tables import Tables
 from rankwatch.streaming import incremental, monitors, sinks
+from tests.builders import item, page, pages
 from tests.compare import assert_same, duck
 
 
@@ -119,3 +120,14 @@ def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert len(list((tmp_path / "days" / "day=1").glob("*.parquet"))) > 1
+
+
+def test_late_copy_moves_completion_to_its_landing(spark, tmp_path):
+    """A copy that landed before all others of its page, but arrives after completion."""
+    landing = pages_landing(str(tmp_path / "pages"))
+    run = lambda: monitors.stream_snapshot_completion(spark, landing, str(tmp_path / "done"), str(tmp_path / "ck")).collect()
+    arrive = lambda *rows: pages(spark, list(rows)).write.mode("append").parquet(str(tmp_path / "pages"))
+    arrive(page(1, 1, [item("a")], landed="2024-03-02T09:00:00"), page(2, 2, [], token=None, landed="2024-03-02T10:00:00"))
+    assert [(r["pages"], r["completed_at"].hour) for r in run()] == [(2, 10)]
+    arrive(page(3, 2, [], token=None, landed="2024-03-02T05:00:00"), page(4, 1, [item("a")], landed="2024-03-02T11:00:00"))
+    assert [(r["pages"], r["completed_at"].hour) for r in run()] == [(2, 9)]
