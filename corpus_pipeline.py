@@ -4,52 +4,85 @@ Each stage takes the documents that the one before it kept and decides with one
 operators in ``rankwatch.llm``: poor and toxic texts go, one document of every group of
 near copies stays, texts with benchmark passages go, secrets are masked, and what is left
 is encoded.
+
+Documents may have any further columns, whatever their names; the stages before the last
+return them unchanged. Null and empty texts are judged like any other: they are graded by
+their shape, are near copies of nothing, and hold no passages or secrets. Rows that repeat or
+lack an id are documents of their own, and equal ones are near copies. Empty tables stay empty.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.llm import bpe, credentials, decontaminate, minhash, quality
 from rankwatch.llm.common import match_keys, read, stored
 
-
 ROW = "_row"
 
 
+def plain(docs: DataFrame) -> DataFrame:
+    """The documents with columns named by their place, so that no name clashes with those of an operator."""
+    return docs.toDF(*map(place, range(len(docs.columns))))
+
+
+def place(column: int) -> str:
+    return f"column_{column}"
+
+
+def text_of(docs: DataFrame) -> str:
+    """The place name of the text column."""
+    return place(docs.columns.index("text"))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own each, as ids may be missing or repeated."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """Plain documents with a key of their own each, as ids may be missing or repeated.
+
+    The key is the row's place in the files that hold the documents, which is the same in every
+    scan. Documents that don't come straight from files are stored first.
+    """
+    try:
+        at = docs.metadataColumn("_metadata")
+        placed = docs.select("*", F.concat_ws(":", F.hex(F.xxhash64(at["file_path"])), at["row_index"]))
+    except AnalysisException:
+        return numbered(stored(docs, "numbered"))
+    return placed.toDF(*plain(docs).columns, ROW)
 
 
-def without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The numbered documents that are not listed, without their numbers."""
-    return match_keys(docs, stored(rows.select(ROW), name), ROW, "left_anti").drop(ROW)
+def without(docs: DataFrame, rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """The numbered documents that are not listed, with their own column names again."""
+    return match_keys(docs, stored(rows.select(ROW), name), ROW, "left_anti").select(*map(place, range(len(columns)))).toDF(*columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely than not of the top grade: well written and not toxic."""
     model = quality.fit_quality(docs, quality.graded_labels(read(spark, sf_dir, "labels")))
-    return quality.grade_texts(docs, model).where(F.col("p_top") >= quality.SELECTED).select(docs.columns)
+    graded = quality.grade_texts(plain(docs), model, text_of(docs))
+    return graded.where(F.col("p_top") >= quality.SELECTED).drop("expected_grade", "p_top").toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the first one."""
-    docs = numbered(docs)
-    return without(docs, minhash.near_duplicates(docs, ROW).where(~F.col("kept")), "copies")
+    rows = numbered(docs)
+    copies = minhash.near_duplicates(rows, ROW, text_of(docs)).where(~F.col("kept"))
+    return without(rows, copies, docs.columns, "copies")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
-    docs = numbered(docs)
-    found = decontaminate.contamination(docs, read(spark, sf_dir, "benchmark"), id_col=ROW)
-    return without(docs, found.where("contaminated"), "contaminated")
+    rows = numbered(docs)
+    found = decontaminate.contamination(rows, read(spark, sf_dir, "benchmark"), id_col=ROW, text_col=text_of(docs))
+    return without(rows, found.where("contaminated"), docs.columns, "contaminated")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and the text length brought up to date."""
-    return credentials.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    text, found = text_of(docs), credentials.redact_secrets(plain(docs), text_of(docs))
+    if "n_chars" in docs.columns:
+        found = found.withColumn(place(docs.columns.index("n_chars")), F.char_length(text).cast("long"))
+    return found.select(*plain(docs).columns).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
