@@ -8,12 +8,12 @@ chosen family. The machines are trained on the driver from at most about
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 BUCKETS = 4096
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # ASCII letters in lower case, all other ASCII as a space, bytes beyond ASCII as they are.
 LETTER_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from rankwatch.llm.common import match_keys, pick, read, stored
 from rankwatch.llm.spans import NO_SPANS, between, listed, located, masked, matches, ordered
 
+# Mail and network addresses start at the start of a run of their characters or where the last match
+# ended; any later start in the run would fail as well, and trying them all takes quadratic time.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }

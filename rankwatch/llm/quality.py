@@ -1,8 +1,9 @@
 """Expected grade of documents, learned from graded ratings.
 
-Ordinal regression with a logit model per boundary between grades: hashed tokens have one
-weight at each boundary, as what tells toxic from clean text says little about how well it
-is written. The tokens are the words of a text, their beginnings (inflected words count
+Cumulative-link regression: hashed tokens have one weight each, their sum is a document's
+score, and ordered thresholds on the score separate the grades. A token is kept if it tells
+apart the grades at any boundary, as what marks toxic text says little about how well it is
+written. The tokens are the words of a text, their beginnings (inflected words count
 together) and its shape (share of capitals, signs and digits, repeated words and lines), so
 long runs of shouting or lists count as much as single words. From the model follow the
 expected grade and the probability of the top grade, by which documents are selected.
@@ -27,7 +28,9 @@ BUCKETS = 1 << 22
 MIN_DOCUMENTS = 5
 # A token has weights only if, at some boundary, the grades of its documents differ from the others' by so many standard errors.
 MIN_DEVIATION = 6.0
-SELECTED = 0.5
+# Probability of the top grade from which a document is selected. Toxic texts lie between the other
+# grades on the score, so the bound is above a half.
+SELECTED = 0.7
 # Lengths in bytes of the word beginnings that count as tokens.
 STEMS = (4, 5)
 
@@ -67,7 +70,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class GradeModel:
-    """Grades in order; per boundary between two grades a column of bucket weights and a threshold."""
+    """Grades in order, one weight per bucket, and a threshold between each two grades."""
 
     grades: np.ndarray
     buckets: np.ndarray
@@ -82,21 +85,20 @@ class GradeModel:
 
     def tails(self, texts: list[str | None], places: np.ndarray) -> np.ndarray:
         """Probability of each grade above the lowest, or better: one column per threshold."""
-        weights = np.vstack([self.weights, np.zeros_like(self.thresholds)])
-        scores = np.array([weights[places[tokens(t)]].sum(axis=0) for t in texts]).reshape(-1, len(self.thresholds))
-        # A grade cannot be less likely to be reached than a better one.
-        return np.minimum.accumulate(sigmoid(scores - self.thresholds), axis=1)
+        weights = np.append(self.weights, 0)
+        scores = np.array([weights[places[tokens(t)]].sum() for t in texts])
+        return sigmoid(scores[:, None] - self.thresholds)
 
 
 def train_grades(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1.0, steps: int = 400) -> GradeModel:
-    """Maximum penalised likelihood of a logit model per boundary between grades, by Adam.
+    """Maximum penalised likelihood of shared weights and ordered thresholds, by Adam.
 
     Tokens that are rare or say nothing about any boundary have no weight; in long texts
     thousands of them would otherwise drown the few that matter.
     """
     levels, y = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
-        return GradeModel(levels, np.zeros(0, dtype=np.int64), np.zeros((0, 0)), np.zeros(0))
+        return GradeModel(levels, np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0))
     flat = np.concatenate(rows)
     known, columns, seen = np.unique(flat, return_inverse=True, return_counts=True)
     document = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
@@ -105,19 +107,31 @@ def train_grades(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1.
     kept = (seen >= MIN_DOCUMENTS) & (np.abs(apart).max(axis=0) >= MIN_DEVIATION)
     document = document[kept[columns]]
     column = (np.cumsum(kept) - 1)[columns[kept[columns]]]
-    n_weights, fitted = int(kept.sum()), []
-    for above in boundaries:
-        params = np.append(np.zeros(n_weights), np.log(1 / above.mean() - 1))
-        mean, square = np.zeros_like(params), np.zeros_like(params)
-        for step in range(1, steps + 1):
-            score = np.bincount(document, params[column], len(rows))
-            pull = sigmoid(score - params[-1]) - above
-            slope = np.append(np.bincount(column, pull[document], n_weights) + penalty * params[:-1], -pull.sum())
-            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            params = params - 0.05 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        fitted.append(params)
-    fitted = np.array(fitted).T
-    return GradeModel(levels, known[kept].astype(np.int64), fitted[:-1], fitted[-1])
+    n_weights = int(kept.sum())
+    # The first threshold and the logarithms of the steps to the next ones keep them in order.
+    first = np.array([np.log(1 / above.mean() - 1) for above in boundaries])
+    params = np.concatenate([np.zeros(n_weights), first[:1], np.log(np.diff(first))])
+    mean, square = np.zeros_like(params), np.zeros_like(params)
+    for step in range(1, steps + 1):
+        gaps = np.exp(params[n_weights + 1:])
+        thresholds = params[n_weights] + np.append(0, np.cumsum(gaps))
+        score = np.bincount(document, params[column], len(rows))
+        reach = sigmoid(score[:, None] - thresholds)
+        reach = np.hstack([np.ones((len(rows), 1)), reach, np.zeros((len(rows), 1))])
+        at = np.arange(len(rows))
+        lower, upper = reach[at, y], reach[at, y + 1]
+        likely = np.maximum(lower - upper, 1e-12)
+        # Slopes of the negative log likelihood by score and by threshold.
+        by_score = lower + upper - 1
+        by_threshold = np.zeros(len(levels) + 1)
+        np.add.at(by_threshold, y, lower * (1 - lower) / likely)
+        np.add.at(by_threshold, y + 1, -upper * (1 - upper) / likely)
+        later = np.cumsum(by_threshold[1:-1][::-1])[::-1]
+        slope = np.concatenate([np.bincount(column, by_score[document], n_weights) + penalty * params[:n_weights], later[:1], later[1:] * gaps])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        params = params - 0.15 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    thresholds = params[n_weights] + np.append(0, np.cumsum(np.exp(params[n_weights + 1:])))
+    return GradeModel(levels, known[kept].astype(np.int64), params[:n_weights], thresholds)
 
 
 def fit_quality(documents: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
