@@ -57,7 +57,7 @@ def without(docs: DataFrame, rows: DataFrame, columns: list[str], name: str) ->
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely than not of the top grade: well written and not toxic."""
+    """Documents that are probably of the top grade: well written and not toxic."""
     model = quality.fit_quality(docs, quality.graded_labels(read(spark, sf_dir, "labels")))
     graded = quality.grade_texts(plain(docs), model, text_of(docs))
     return graded.where(F.col("p_top") >= quality.SELECTED).drop("expected_grade", "p_top").toDF(*docs.columns)
