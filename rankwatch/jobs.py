@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 PLAN_MODULES = (
-    "snapshots", "trends", "channels", "profiles", "landing", "quality",
+    "snapshots", "trends", "history", "channels", "profiles", "landing", "quality",
     "loads", "upkeep", "coverage", "approx", "graph", "models", "streams", "operators",
 )
 

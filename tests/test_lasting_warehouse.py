@@ -66,7 +66,7 @@ def test_archive_divides_large_dates_and_keeps_snapshots_whole(spark, mid_dir, t
             spark.conf.unset(setting)
     (files,) = folders("large").values()
     assert len(files) > 3
-    written = read_archive(spark, str(tmp_path / "large")).groupBy("query", "region").agg(F.count_distinct(F.input_file_name()).alias("files"))
+    written = read_archive(spark, str(tmp_path / "large")).withColumn("file", F.input_file_name()).groupBy("query", "region").agg(F.count_distinct("file").alias("files"))
     assert written.where("files > 1").isEmpty()
 
 

@@ -16,7 +16,7 @@ EAGER = {"incremental_daily_load", "stream_page_dedup", "stream_snapshot_complet
          "raw_extract_load", "publish_to_database", "export_archive_csv", "repair_doubled_loads",
          "quarantine_bad_values", "load_staging", "read_csv_snapshot", "top10_entry_model",
          "channel_outrank_score", "query_clusters_shared_videos", "search_budget_plan",
-         "catch_up_warehouse", "redact_removed_videos", "reset_tables", "staging_lifecycle"}
+         "catch_up_warehouse", "redact_removed_videos", "rank_history_update", "reset_tables", "staging_lifecycle"}
 # Whole-table totals: a one-row final aggregate after partial aggregation.
 GLOBAL_TOTALS = {"approx_heavy_channels", "audit_warehouse", "check_not_null", "title_term_lift"}
 # Compares each day with the one before, over one row per calendar day.
