@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankwatch.operators.model import Warehouse
 from rankwatch.session import ensure_worker_imports, run_dir
-from rankwatch.sources.landing import lookups_landing, pages_landing
+from rankwatch.sources.landing import pages_landing, table_landing
 from rankwatch.sources.tables import Tables
 from rankwatch.streaming import incremental, monitors
 
@@ -19,7 +19,7 @@ def incremental_daily_load_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "incremental")
     warehouse = Warehouse(spark, f"{root}/warehouse").seed(t.channels)
     dates = incremental.incremental_daily_load(
-        spark, warehouse, pages_landing(tables_dir, "search_pages.parquet"), lookups_landing(tables_dir, "video_details.parquet"),
+        spark, warehouse, pages_landing(tables_dir, "search_pages.parquet"), table_landing(tables_dir, "video_details"),
         f"{root}/checkpoint",
     )
     return warehouse.videos().where(F.col("date_extract").isin(dates))
@@ -45,9 +45,9 @@ def hourly_landing_counts_job(spark, tables_dir: str) -> DataFrame:
 
 def lookup_sessions_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "sessions")
-    return monitors.lookup_sessions(spark, lookups_landing(tables_dir, "video_details.parquet"), f"{root}/out", f"{root}/checkpoint")
+    return monitors.lookup_sessions(spark, table_landing(tables_dir, "video_details"), f"{root}/out", f"{root}/checkpoint")
 
 
 def video_stats_current_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "stats")
-    return monitors.video_stats_current(spark, lookups_landing(tables_dir, "video_details.parquet"), f"{root}/out", f"{root}/checkpoint")
+    return monitors.video_stats_current(spark, table_landing(tables_dir, "video_details"), f"{root}/out", f"{root}/checkpoint")

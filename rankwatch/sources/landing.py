@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rankwatch.schemas import SEARCH_PAGE_DDL, VIDEO_DETAIL_DDL
+from rankwatch.sources.tables import DECLARED, table_path
 
 
 @dataclass(frozen=True)
@@ -36,3 +37,12 @@ def pages_landing(folder: str, pattern: str = "*.parquet") -> Landing:
 
 def lookups_landing(folder: str, pattern: str = "*.parquet") -> Landing:
     return Landing(folder, pattern, VIDEO_DETAIL_DDL)
+
+
+def table_landing(root: str, name: str) -> Landing:
+    """The table ``<root>/<name>.parquet`` as a landing area, be it one file or a folder of files.
+
+    A stream takes a single file only if its path is a pattern, so the last letter is one.
+    """
+    path = table_path(root, name)
+    return Landing(f"{path[:-1]}[{path[-1]}]", "*", DECLARED[name])

@@ -1,17 +1,19 @@
 """Streaming jobs fed file by file, with restarts, late dates and page copies,
 give the same final tables as the batch computations over all input."""
 
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from rankwatch.operators.model import Warehouse
+from rankwatch.plans import streams
 from rankwatch.plans.loads import daily_load
 from rankwatch.plans.reference_sql import reference_sql
 from rankwatch.sources.landing import lookups_landing, pages_landing
 from rankwatch.sources.tables import Tables
 from rankwatch.streaming import incremental, monitors, sinks
-from tests.builders import item, page, pages
+from tests.builders import item, lookup, lookups, page, pages
 from tests.compare import assert_same, duck
 
 
@@ -131,3 +133,18 @@ def test_late_copy_moves_completion_to_its_landing(spark, tmp_path):
     assert [(r["pages"], r["completed_at"].hour) for r in run()] == [(2, 10)]
     arrive(page(3, 2, [], token=None, landed="2024-03-02T05:00:00"), page(4, 1, [item("a")], landed="2024-03-02T11:00:00"))
     assert [(r["pages"], r["completed_at"].hour) for r in run()] == [(2, 9)]
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, tmp_path):
+    landed = pages(spark, [page(i, i, [item(f"v{i}")], token=None if i == 3 else "next") for i in (1, 2, 3)])
+    looked_up = lookups(spark, [lookup(i, f"v{i}", "statistics", i, views="5") for i in (1, 2, 3)])
+    for name, rows in (("search_pages", landed), ("video_details", looked_up)):
+        rows.repartition(3).write.parquet(f"{tmp_path}/many/{name}.parquet")
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        (file,) = (tmp_path / name).glob("part-*.parquet")
+        (tmp_path / "one").mkdir(exist_ok=True)
+        shutil.copy(file, tmp_path / "one" / f"{name}.parquet")
+    for folder in ("one", "many"):
+        tables = str(tmp_path / folder)
+        assert sorted(r.page_id for r in streams.stream_page_dedup_job(spark, tables).collect()) == [1, 2, 3]
+        assert sum(r.lookups for r in streams.lookup_sessions_job(spark, tables).collect()) == 3
