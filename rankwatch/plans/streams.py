@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankwatch.operators.model import Warehouse
 from rankwatch.session import ensure_worker_imports, run_dir
-from rankwatch.sources.landing import pages_landing, table_landing
+from rankwatch.sources.landing import table_landing
 from rankwatch.sources.tables import Tables
 from rankwatch.streaming import incremental, monitors
 
@@ -19,7 +19,7 @@ def incremental_daily_load_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "incremental")
     warehouse = Warehouse(spark, f"{root}/warehouse").seed(t.channels)
     dates = incremental.incremental_daily_load(
-        spark, warehouse, pages_landing(tables_dir, "search_pages.parquet"), table_landing(tables_dir, "video_details"),
+        spark, warehouse, table_landing(tables_dir, "search_pages"), table_landing(tables_dir, "video_details"),
         f"{root}/checkpoint",
     )
     return warehouse.videos().where(F.col("date_extract").isin(dates))
@@ -27,20 +27,20 @@ def incremental_daily_load_job(spark, tables_dir: str) -> DataFrame:
 
 def stream_page_dedup_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "page-dedup")
-    return monitors.stream_page_dedup(spark, pages_landing(tables_dir, "search_pages.parquet"), f"{root}/out", f"{root}/checkpoint")
+    return monitors.stream_page_dedup(spark, table_landing(tables_dir, "search_pages"), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_snapshot_completion_job(spark, tables_dir: str) -> DataFrame:
     ensure_worker_imports(spark)
     root = run_dir(spark, "completion")
     return monitors.stream_snapshot_completion(
-        spark, pages_landing(tables_dir, "search_pages.parquet"), f"{root}/out", f"{root}/checkpoint"
+        spark, table_landing(tables_dir, "search_pages"), f"{root}/out", f"{root}/checkpoint"
     )
 
 
 def hourly_landing_counts_job(spark, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "hourly")
-    return monitors.hourly_landing_counts(spark, pages_landing(tables_dir, "search_pages.parquet"), f"{root}/out", f"{root}/checkpoint")
+    return monitors.hourly_landing_counts(spark, table_landing(tables_dir, "search_pages"), f"{root}/out", f"{root}/checkpoint")
 
 
 def lookup_sessions_job(spark, tables_dir: str) -> DataFrame:
