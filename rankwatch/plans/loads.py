@@ -132,7 +132,7 @@ def publish_to_database(spark: SparkSession, channels: DataFrame, videos: DataFr
 
 def export_archive(spark: SparkSession, raw_hits: DataFrame, path: str) -> DataFrame:
     """Write raw hits to the CSV archive and read them back."""
-    archive.write_archive(raw_hits, path)
+    archive.write_archive(raw_hits, path, "gzip")
     return archive.read_archive(spark, path)
 
 
