@@ -134,9 +134,17 @@ def snapshot_profile(raw_hits: DataFrame, field_count: int = len(RAW_COLS)) -> D
 
 
 def snapshot_preview(raw_hits: DataFrame, n: int = 5) -> DataFrame:
-    """Raw hits whose position is among the ``n`` smallest of their snapshot."""
+    """Raw hits whose position is among the ``n`` smallest of their snapshot.
+
+    The last of those positions is found first, from keys alone, so no other text is sorted or
+    shuffled. There is one for each snapshot, far fewer than hits. Null counts as the smallest.
+    """
     place = F.dense_rank().over(Window.partitionBy(*K).orderBy("pos"))
-    return raw_hits.withColumn("_place", place).where(F.col("_place") <= n).select(*RAW_COLS)
+    places = raw_hits.select(*K, "pos").withColumn("_place", place).where(F.col("_place") <= n)
+    last = places.groupBy(*(F.col(c).alias(f"_{c}") for c in K)).agg(F.max("pos").alias("_last"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in K]
+    near = F.col("pos").isNull() | (F.col("pos") <= F.col("_last"))
+    return raw_hits.join(F.broadcast(last), [*same, near]).select(*RAW_COLS)
 
 
 # Counts are decimal digits, optionally ending in ".0"; publish times are ISO-8601
