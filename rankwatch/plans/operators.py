@@ -65,7 +65,8 @@ def drop_missing_keys_job(spark, tables_dir: str) -> DataFrame:
 
 
 def dedup_videos_keep_first_job(spark, tables_dir: str) -> DataFrame:
-    return keep_first_hit(drop_missing_keys(Tables(spark, tables_dir).raw_hits))
+    # Dealt out first: otherwise each task would sort its whole rows before and after the exchange.
+    return keep_first_hit(drop_missing_keys(Tables(spark, tables_dir).raw_hits).repartition(*K))
 
 
 def cast_counts_job(spark, tables_dir: str) -> DataFrame:
