@@ -40,9 +40,14 @@ def assign_rank(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(w))
 
 
-def clean_rank(raw_hits: DataFrame) -> DataFrame:
-    """Raw hits to staging rows: drop keyless, keep first, cast, fill, rank."""
-    hits = drop_missing_keys(raw_hits.select(*RAW_COLS)).repartition(*SNAPSHOT)
+def clean_rank(raw_hits: DataFrame, by_date: bool = False) -> DataFrame:
+    """Raw hits to staging rows: drop keyless, keep first, cast, fill, rank.
+
+    With ``by_date`` each task holds the snapshots of few dates, so that the rows can be
+    written to a table partitioned by date without another exchange.
+    """
+    hits = drop_missing_keys(raw_hits.select(*RAW_COLS))
+    hits = hits.repartitionByRange("date_extract", "query", "region") if by_date else hits.repartition(*SNAPSHOT)
     hits = keep_first_hit(hits)
     hits = cast_counts(hits).withColumn("time_published", publish_time("time_published"))
     hits = zero_fill_counts(hits)

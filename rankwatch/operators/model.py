@@ -150,13 +150,14 @@ class Warehouse:
         self.append_channels(new)
         return new
 
-    def replace_dates(self, facts: DataFrame, dates: list) -> None:
+    def replace_dates(self, facts: DataFrame, dates: list, gathered: bool = False) -> None:
         """Replace every date in ``dates`` with the rows of ``facts`` for it.
 
+        Facts that are ``gathered`` by date already, few dates to a task, are written as they lie.
         Dates with rows are rewritten by dynamic partition overwrite; a date with
         no rows left is emptied by overwriting its partition with no rows.
         """
-        self._replace(with_fingerprint(facts), dates, self.videos_path)
+        self._replace(with_fingerprint(facts), dates, self.videos_path, gathered)
 
     def report_missing_lookups(self, missing: DataFrame, dates: list) -> DataFrame:
         """Replace the report of hits without lookups for ``dates``; returns it."""
@@ -164,10 +165,10 @@ class Warehouse:
         self._replace(missing, dates, self.missing_path)
         return missing
 
-    def _replace(self, rows: DataFrame, dates: list, path: str) -> None:
+    def _replace(self, rows: DataFrame, dates: list, path: str, gathered: bool = False) -> None:
         (
-            by_date(rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            (rows if gathered else by_date(rows)).write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", compression="zstd")
             .partitionBy("date_extract").parquet(path)
         )
         kept = {r[0] for r in rows.select("date_extract").distinct().collect()}
@@ -215,6 +216,6 @@ class Warehouse:
         if mode == "append":
             self.append_facts(facts)
         else:
-            self.replace_dates(facts, dates)
+            self.replace_dates(facts, dates, gathered=True)
         return self.videos().where(F.col("date_extract").isin(dates))
 

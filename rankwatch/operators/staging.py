@@ -44,7 +44,7 @@ class Staging:
         """Write rows to a new table with the declared columns and read them back from it."""
         table = f"{NAMESPACE}.{self.prefix}_{name}"
         self.tables.append(table)
-        self.spark.sql(f"CREATE TABLE {table} ({declared(ddl, required)}) USING parquet")
+        self.spark.sql(f"CREATE TABLE {table} ({declared(ddl, required)}) USING parquet OPTIONS (compression 'zstd')")
         rows.select(*(column.split()[0] for column in ddl.split(", "))).write.insertInto(table)
         return self.spark.table(table)
 

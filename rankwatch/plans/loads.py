@@ -81,7 +81,7 @@ def daily_load(warehouse: Warehouse, pages: DataFrame, details: DataFrame,
     dates = landed_dates(pages)
     with Staging(warehouse.spark) as staging:
         raw = staging.raw_hits(extract_hits(pages, details, max_pages))
-        facts = warehouse.load_staged(staging.ranked(clean_rank(raw)), dates, raw_hits=raw, mode=mode)
+        facts = warehouse.load_staged(staging.ranked(clean_rank(raw, by_date=True)), dates, raw_hits=raw, mode=mode)
         missing = warehouse.report_missing_lookups(without_lookups(raw, details), dates)
     return LoadResult(facts, dates, missing)
 
