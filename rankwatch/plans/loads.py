@@ -97,9 +97,10 @@ def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "repla
 def replace_fact_days(warehouse: Warehouse, raw_hits: DataFrame) -> DataFrame:
     """Write the cleaned dates of ``raw_hits`` into the fact table, validating first."""
     dates = landed_dates(raw_hits)
-    staged = clean_rank(raw_hits).select(*FACT_COLS).checkpoint(eager=True)
-    raise_on_violations(null_counts(staged))
-    warehouse.replace_dates(staged, dates)
+    with Staging(warehouse.spark) as staging:
+        staged = staging.ranked(clean_rank(raw_hits, by_date=True)).select(*FACT_COLS)
+        raise_on_violations(null_counts(staged))
+        warehouse.replace_dates(staged, dates, gathered=True)
     return warehouse.videos()
 
 
