@@ -119,7 +119,7 @@ class Warehouse:
             videos = self.spark.createDataFrame([], VIDEOS_DDL)
         (
             by_date(with_fingerprint(videos))
-            .write.mode("errorifexists").partitionBy("date_extract").parquet(self.videos_path)
+            .write.mode("errorifexists").option("compression", "zstd").partitionBy("date_extract").parquet(self.videos_path)
         )
         return self
 
@@ -188,8 +188,8 @@ class Warehouse:
     def append_facts(self, facts: DataFrame) -> None:
         """Add fact rows without touching what a date already holds."""
         (
-            by_date(with_fingerprint(facts))
-            .write.mode("append").partitionBy("date_extract").parquet(self.videos_path)
+            with_fingerprint(facts)
+            .write.mode("append").option("compression", "zstd").partitionBy("date_extract").parquet(self.videos_path)
         )
 
     def load_staged(self, staged: DataFrame, dates: list, raw_hits: DataFrame | None = None,
