@@ -4,7 +4,7 @@ Layout under the warehouse root:
 
   channels/                          Parquet, one row per channel, insert-only
   videos/date_extract=YYYY-MM-DD/    Parquet fact rows, partitioned by date
-  archive/date_extract=YYYY-MM-DD/   headed CSV of the uncleaned hits
+  archive/date_extract=YYYY-MM-DD/   headed CSV of the uncleaned hits, gzipped
   missing_lookups/date_extract=...   Parquet, loaded hits whose lookups were missing
 
 The unit of load is a whole date: dynamic partition overwrite replaces exactly
@@ -178,7 +178,7 @@ class Warehouse:
 
     def archive(self, raw_hits: DataFrame, dates: list = ()) -> None:
         """Replace the archive of every date in ``raw_hits``, and empty that of other ``dates``."""
-        archive.write_archive(raw_hits, self.archive_path)
+        archive.write_archive(raw_hits, self.archive_path, "gzip")
         if dates:
             kept = {r[0] for r in raw_hits.select("date_extract").distinct().collect()}
             archive.empty_dates(self.spark, self.archive_path, sorted(set(dates) - kept))
@@ -202,7 +202,7 @@ class Warehouse:
         ``mode="replace"`` (the default) replaces ``dates``, so loading a day twice
         changes nothing; ``mode="append"`` adds the rows, so a second load of the
         same day doubles it. ``staged`` must be materialised by the caller (it is
-        read several times). Returns the fact rows now stored for those dates.
+        read several times), in the order of dates. Returns the fact rows now stored for those dates.
         """
         if mode not in ("replace", "append"):
             raise ValueError("mode must be 'replace' or 'append'")

@@ -90,7 +90,7 @@ def replay_archive(warehouse: Warehouse, raw_hits: DataFrame, mode: str = "repla
     """Reload archived raw hits through the same cleaning, ranking and business load."""
     dates = landed_dates(raw_hits)
     with Staging(warehouse.spark) as staging:
-        facts = warehouse.load_staged(staging.ranked(clean_rank(raw_hits)), dates, mode=mode)
+        facts = warehouse.load_staged(staging.ranked(clean_rank(raw_hits, by_date=True)), dates, mode=mode)
     return LoadResult(facts, dates)
 
 
