@@ -194,7 +194,7 @@ class LoadRefused(RuntimeError):
 def staged_load(warehouse: Warehouse, raw_hits: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Load archived hits through a staging table; ``check`` sees the filled table and may raise to stop the load."""
     with Staging(warehouse.spark) as staging:
-        ranked = staging.ranked(clean_rank(raw_hits))
+        ranked = staging.ranked(clean_rank(raw_hits, by_date=True))
         if check:
             check(ranked)
         return warehouse.load_staged(ranked, landed_dates(raw_hits))
