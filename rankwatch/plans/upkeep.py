@@ -55,7 +55,7 @@ def catch_up(warehouse: Warehouse, pages: DataFrame, details: DataFrame, raw_hit
         details = on(details, fresh)
         hits = staging.raw_hits(extract_hits(on(pages, fresh), details, max_pages))
         replayed = on(raw_hits, sorted(set(wanted) - landed)).select(*RAW_COLS)
-        ranked = staging.ranked(clean_rank(hits.unionByName(replayed)))
+        ranked = staging.ranked(clean_rank(hits.unionByName(replayed), by_date=True))
         facts = warehouse.load_staged(ranked, wanted, raw_hits=hits, archived_dates=fresh)
         missing = warehouse.report_missing_lookups(without_lookups(hits, details), fresh)
     if database_url:
