@@ -99,7 +99,7 @@ def replay_named_day_job(spark, tables_dir: str) -> DataFrame:
     """All fact rows after the latest archived day was reloaded from ten-column files."""
     t, folder = Tables(spark, tables_dir), run_dir(spark, "named-day")
     warehouse = Warehouse(spark, f"{folder}/warehouse").seed(t.channels, t.videos)
-    archive.write_ten_column_files(t.raw_hits, f"{folder}/archive")
+    archive.write_ten_column_files(t.raw_hits, f"{folder}/archive", "gzip")
     latest = t.raw_hits.agg(F.max("date_extract")).first()[0]
     if latest:
         replay_named_day(warehouse, f"{folder}/archive", latest)

@@ -17,10 +17,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwatch.schemas import RAW_COLS, RAW_DDL, SNAPSHOT
+from rankwatch.schemas import RAW_COLS, RAW_DDL
 from rankwatch.session import ensure_worker_imports
 
 NULL_TOKEN = "\\N"
@@ -113,23 +114,28 @@ TEN_COLUMN_DDL = (
 
 def write_ten_column_files(raw_hits: DataFrame, path: str, compression: str = "none") -> None:
     """Write raw hits in the original ten-column layout: one headed file per
-    snapshot, rows in search order, without position. The search and the day
-    name the folders (``query=.../region=.../day=...``)."""
+    snapshot, rows in search order, without position. The day and the search
+    name the folders (``day=.../query=.../region=...``), so that a day can be read without
+    looking at any other. A new archive is put in place by whole days, not file by file.
+    """
     ten = [c.split()[0] for c in TEN_COLUMN_DDL.split(", ")]
     # Rows already in the order of the folders are written as they come. That takes folder
     # columns that cannot be null; otherwise Spark sorts once more, by folder alone.
     named = {c: F.coalesce(c, F.lit("")) for c in ("query", "region")}
-    (
-        raw_hits.repartition(*SNAPSHOT).withColumns(named).withColumn("day", F.col("date_extract"))
-        .sortWithinPartitions("query", "region", "day", "pos")
-        .select(*ten, "query", "region", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(header="true", quote='"', escape='"', lineSep="\n", compression=compression,
+    writer = (
+        raw_hits.withColumns(named).withColumn("day", F.col("date_extract"))
+        .repartitionByRange("day", "query", "region").sortWithinPartitions("day", "query", "region", "pos")
+        .select(*ten, "day", "query", "region")
+        .write.options(header="true", quote='"', escape='"', lineSep="\n", compression=compression,
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .partitionBy("query", "region", "day")
-        .csv(path)
+        .partitionBy("day", "query", "region")
     )
+    try:
+        writer.mode("errorifexists").csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(path)
 
 
 def read_ten_column_files(spark: SparkSession, path: str, query: str | None = None,
@@ -144,11 +150,17 @@ def read_ten_column_files(spark: SparkSession, path: str, query: str | None = No
     """
     named = query is None
     schema = TEN_COLUMN_DDL + (", query STRING, region STRING, day DATE" if named else "")
-    df = (
-        spark.read.schema(schema)
-        .options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST")
-        .csv(path)
-    )
+    reader = spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true", mode="FAILFAST")
+    if named and dates:
+        try:
+            df = reader.option("basePath", path).csv([f"{path}/day={day.isoformat()}" for day in dates])
+        except AnalysisException as error:
+            # Not all of these days have a folder, or the folders are nested in another order.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = reader.csv(path)
+    else:
+        df = reader.csv(path)
     if named and dates is not None:
         df = df.where(F.col("day").isin(list(dates)))
     if named and searches is not None:
