@@ -27,6 +27,7 @@ from rankwatch.operators.quality import (
 )
 from rankwatch.operators.facts import FINGERPRINT_COLS, row_fingerprint
 from rankwatch.schemas import CHANNEL_COLS, CHANNELS_DDL, FACT_COLS, RAW_DDL, VIDEOS_DDL
+from rankwatch.session import AS_READ, TIDY, settings
 from rankwatch.sources import archive
 
 
@@ -117,10 +118,11 @@ class Warehouse:
         channels.select(*CHANNEL_COLS).write.mode("errorifexists").parquet(self.channels_path)
         if videos is None:
             videos = self.spark.createDataFrame([], VIDEOS_DDL)
-        (
-            by_date(with_fingerprint(videos))
-            .write.mode("errorifexists").option("compression", "zstd").partitionBy("date_extract").parquet(self.videos_path)
-        )
+        with settings(self.spark, TIDY):
+            (
+                by_date(with_fingerprint(videos))
+                .write.mode("errorifexists").option("compression", "zstd").partitionBy("date_extract").parquet(self.videos_path)
+            )
         return self
 
     # Validation.
@@ -165,12 +167,24 @@ class Warehouse:
         self._replace(missing, dates, self.missing_path)
         return missing
 
-    def _replace(self, rows: DataFrame, dates: list, path: str, gathered: bool = False) -> None:
+    def rewrite_facts(self, facts: DataFrame) -> None:
+        """Put changed copies of stored rows in the place of their dates.
+
+        ``facts`` holds all rows of its dates, read from the fact table and not exchanged since.
+        """
+        with settings(self.spark, AS_READ):
+            self._overwrite(with_fingerprint(facts), self.videos_path)
+
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        """Replace the dates that the rows have; the old files go when all new ones are complete."""
         (
-            (rows if gathered else by_date(rows)).write.mode("overwrite")
+            rows.write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", compression="zstd")
             .partitionBy("date_extract").parquet(path)
         )
+
+    def _replace(self, rows: DataFrame, dates: list, path: str, gathered: bool = False) -> None:
+        self._overwrite(rows if gathered else by_date(rows), path)
         kept = {r[0] for r in rows.select("date_extract").distinct().collect()}
         empty = self.spark.createDataFrame([], rows.schema).drop("date_extract")
         for day in sorted(set(dates) - kept):
@@ -183,6 +197,10 @@ class Warehouse:
             kept = {r[0] for r in raw_hits.select("date_extract").distinct().collect()}
             archive.empty_dates(self.spark, self.archive_path, sorted(set(dates) - kept))
 
+    def rewrite_archive(self, hits: DataFrame) -> None:
+        """Put changed copies of archived rows in the place of their dates, as ``rewrite_facts`` does."""
+        archive.rewrite_archive(hits, self.archive_path, "gzip")
+
     # The business load shared by the daily load, the replay and the stream.
 
     def append_facts(self, facts: DataFrame) -> None:

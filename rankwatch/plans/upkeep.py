@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from rankwatch.operators.facts import FINGERPRINT_COLS
 from rankwatch.operators.model import Warehouse, with_fingerprint
 from rankwatch.operators.staging import Staging, tables_left
 from rankwatch.plans.loads import LoadResult, landed_dates, replay_archive, without_lookups
-from rankwatch.schemas import FACT_COLS, RAW_COLS, RAW_DDL, SNAPSHOT, VIDEOS_DDL
+from rankwatch.schemas import FACT_COLS, RAW_COLS, SNAPSHOT
 from rankwatch.session import run_dir, shared_dir
 from rankwatch.sources import archive, database
 from rankwatch.sources.tables import Tables
@@ -135,34 +136,45 @@ def removed_videos(details: DataFrame) -> DataFrame:
     return per_video.where(F.col("last_found").isNull() | (F.col("last_found") < F.col("last_lookup")))
 
 
-def redact(rows: DataFrame, removed: DataFrame, replace: Callable[[DataFrame, list], None], staging: Staging, name: str, ddl: str) -> DataFrame:
-    """Blank title and description of removed videos in one stored table; count the rows per video.
+# Removed videos whose ids every task holds in memory at once.
+IDS_PER_PASS = 500_000
 
-    Only dates that hold such text are read again and replaced, by way of a staging table, as
-    the rows come from the files that are replaced.
+
+def blanked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows with the title and description of the given videos blanked, each row where it was read."""
+    marked = rows.join(F.broadcast(ids.withColumn("_removed", F.lit(True))), "video_id", "left")
+    return marked.withColumns({c: F.when(F.col("_removed").isNull(), F.col(c)) for c in ("title", "description")})
+
+
+def redact(rows: DataFrame, ids: DataFrame, rewrite: Callable[[DataFrame], None]) -> DataFrame:
+    """Blank title and description of videos in one stored table; count the rows per video and date.
+
+    Only dates that hold such text are written again, straight from the files that are replaced.
     """
-    ids = removed.select("video_id")
     texts = rows.where(F.col("title").isNotNull() | F.col("description").isNotNull())
-    counted = texts.join(ids, "video_id", "left_semi").groupBy("video_id", "date_extract").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counted = texts.join(F.broadcast(ids), "video_id", "left_semi").groupBy("video_id", "date_extract").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     dates = landed_dates(counted)
     if dates:
-        marked = rows.where(F.col("date_extract").isin(dates)).join(ids.withColumn("_removed", F.lit(True)), "video_id", "left")
-        blank = {c: F.when(F.col("_removed").isNull(), F.col(c)) for c in ("title", "description")}
-        replace(staging.keep(name, marked.withColumns(blank), ddl), dates)
-    return counted.groupBy("video_id").agg(F.sum("n").alias(name))
+        rewrite(blanked(rows.where(F.col("date_extract").isin(dates)), ids))
+    return counted
 
 
-def redact_removed(warehouse: Warehouse, details: DataFrame) -> DataFrame:
+def redact_removed(warehouse: Warehouse, details: DataFrame, ids_per_pass: int = IDS_PER_PASS) -> DataFrame:
     """Blank the stored titles and descriptions of removed videos in the fact table and the archive.
 
     One row per removed video: ``last_lookup``, ``last_found``, and the numbers of fact and archive
-    rows that still held text. A second run finds nothing left and writes nothing.
+    rows that still held text. A second run finds nothing left and writes nothing. More than about
+    ``ids_per_pass`` removed videos take several passes over the tables.
     """
     removed = removed_videos(details).checkpoint(eager=True)
-    with Staging(warehouse.spark) as staging:
-        facts = redact(warehouse.videos(), removed, warehouse.replace_dates, staging, "fact_rows", VIDEOS_DDL)
-        hits = redact(warehouse.archived_hits(), removed, warehouse.archive, staging, "archive_rows", RAW_DDL)
-    report = removed.join(facts, "video_id", "left").join(hits, "video_id", "left")
+    passes = removed.count() // ids_per_pass + 1
+    report = removed
+    for name, stored, rewrite in (
+        ("fact_rows", warehouse.videos, warehouse.rewrite_facts), ("archive_rows", warehouse.archived_hits, warehouse.rewrite_archive),
+    ):
+        share = lambda n: removed.where(F.pmod(F.hash("video_id"), F.lit(passes)) == n).select("video_id")
+        counted = reduce(DataFrame.unionByName, [redact(stored(), share(n), rewrite) for n in range(passes)])
+        report = report.join(counted.groupBy("video_id").agg(F.sum("n").alias(name)), "video_id", "left")
     return report.select("video_id", "last_lookup", "last_found", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("fact_rows", "archive_rows")))
 
 

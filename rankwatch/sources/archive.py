@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwatch.schemas import RAW_COLS, RAW_DDL
-from rankwatch.session import ensure_worker_imports
+from rankwatch.session import AS_READ, TIDY, ensure_worker_imports, settings
 
 NULL_TOKEN = "\\N"
 _TEXT_COLS = [c for c in RAW_COLS if c not in ("date_extract", "pos")]
@@ -68,10 +68,24 @@ def write_archive(raw_hits: DataFrame, path: str, compression: str = "none") ->
     as many as the size of the rows needs, so a large date is written by several of them.
     With a ``compression`` such as gzip, files end in ``.csv.gz``; reading needs no setting.
     """
-    rows = raw_hits.select(*RAW_COLS).withColumns({c: _protect(c) for c in _TEXT_COLS})
+    by_search = raw_hits.select(*RAW_COLS).repartitionByRange("date_extract", "query", "region")
+    with settings(raw_hits.sparkSession, TIDY):
+        _write(by_search.sortWithinPartitions("date_extract", "query", "region", "pos"), path, compression)
+
+
+def rewrite_archive(archived: DataFrame, path: str, compression: str = "none") -> None:
+    """Put changed copies of archived rows in the place of their dates.
+
+    ``archived`` holds all rows of its dates, read from this archive and not exchanged since.
+    A file is read whole by one task, so snapshots stay in one file each and in ``pos`` order.
+    """
+    with settings(archived.sparkSession, AS_READ):
+        _write(archived, path, compression)
+
+
+def _write(rows: DataFrame, path: str, compression: str) -> None:
     (
-        rows.repartitionByRange("date_extract", "query", "region")
-        .sortWithinPartitions("date_extract", "query", "region", "pos")
+        rows.select(*RAW_COLS).withColumns({c: _protect(c) for c in _TEXT_COLS})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_WRITE_OPTIONS, compression=compression)

@@ -4,13 +4,17 @@ import datetime as dt
 import glob
 import gzip
 
+from pyspark.sql import functions as F
+
 from rankwatch.operators.clean import clean_rank
 from rankwatch.operators.model import Warehouse
-from rankwatch.plans.loads import export_archive
+from rankwatch.plans.loads import export_archive, replay_archive
 from rankwatch.plans.operators import dedup_videos_keep_first_job
 from rankwatch.plans.quality import snapshot_preview_job
+from rankwatch.plans.upkeep import blanked, redact_removed
+from rankwatch.session import settings
 from rankwatch.sources.archive import read_ten_column_files, write_ten_column_files
-from tests.builders import raw_hits
+from tests.builders import lookup, lookups, raw_hits
 
 
 def _hits(spark):
@@ -70,3 +74,25 @@ def test_preview_and_first_hits_sort_no_whole_rows_before_the_exchange(spark, tm
     # Lower lines of a plan run earlier.
     assert _plan(first).rindex("Sort [") < _plan(first).rindex("Exchange ")
     assert first.count() == 14
+
+
+def test_redaction_rewrites_rows_where_they_lie(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).create()
+    more = _hits(spark).withColumn("query", F.lit("another search"))
+    warehouse.archive(_hits(spark).unionByName(more))
+    replay_archive(warehouse, warehouse.archived_hits())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ids = spark.createDataFrame([("v3",)], "video_id STRING")
+        for rows in (warehouse.videos(), warehouse.archived_hits()):
+            assert "Exchange hashpartitioning" not in _plan(blanked(rows, ids))
+    gone = lookups(spark, [lookup(n, f"v{n}", "snippet", n, date="2024-01-05", empty=True) for n in (3, 5)])
+    # So few ids at once take several passes.
+    found = redact_removed(warehouse, gone, ids_per_pass=1).collect()
+    assert sorted((r.video_id, r.fact_rows, r.archive_rows) for r in found) == [("v3", 4, 4), ("v5", 4, 4)]
+    for rows in (warehouse.videos(), warehouse.archived_hits()):
+        assert rows.count() == 28
+        assert {r.video_id for r in rows.where("title IS NULL AND description IS NULL").collect()} == {"v3", "v5"}
+    # Searches stay in the order of their hits.
+    for file in glob.glob(f"{warehouse.archive_path}/date_extract=*/part-*"):
+        places = [tuple(line.split(",")[:3]) for line in gzip.open(file, "rt").read().splitlines()[1:]]
+        assert places and places == sorted(places)
