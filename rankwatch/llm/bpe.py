@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,7 +37,10 @@ LATIN_WORDS = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
     rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
-CACHED_WORDS = 400_000
+# A worker needs about 20 MB for so many words, and several workers share an executor's memory.
+CACHED_WORDS = 100_000
+# Characters of text that are split into words at a time; the words take a dozen times as much memory.
+SPLIT_CHARS = 1 << 18
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -59,6 +63,19 @@ def words_of(text: str) -> list[str]:
     return LATIN_WORDS.findall(text)
 
 
+def portions(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups that end once they hold ``SPLIT_CHARS`` characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= SPLIT_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 @dataclass
 class ByteBPE:
     """Lookup tables of one tokenizer, and the words encoded so far by this worker."""
@@ -152,6 +169,10 @@ class ByteBPE:
         return [w for part in parts for w in ([part] if part in self.special else words_of(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        return [ids for part in portions(texts) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
